@@ -193,3 +193,12 @@ SELECT model, CAST(tp AS BIGINT) AS tp, CAST(fp AS BIGINT) AS fp, CAST(fn AS BIG
        (tp + tn) / nullif(tp + fp + fn + tn, 0) AS accuracy
 FROM m
 """
+
+COMPARE_MODELS_SQL = _CM_SQL + f""",
+best AS (SELECT model, f1 AS best_f1, threshold AS best_threshold FROM b WHERE rk = 1),
+auc AS ({VALIDATION_AUC_SQL}),
+fixed AS ({CLASSIFICATION_METRICS_SQL})
+SELECT auc.model, auc.auc, best.best_f1, best.best_threshold, fixed.precision, fixed.recall, fixed.f1,
+       fixed.accuracy, CAST(row_number() OVER (ORDER BY auc.auc DESC NULLS LAST, auc.model) AS INTEGER) AS rank
+FROM auc JOIN best ON auc.model = best.model JOIN fixed ON auc.model = fixed.model
+"""

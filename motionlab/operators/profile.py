@@ -40,13 +40,6 @@ def axis_moments(joined: DataFrame, keys: Sequence[str] = PROFILE_KEYS) -> DataF
     return joined.groupBy(*keys).agg(*aggs)
 
 
-def _value_counts(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Long form (keys, axis, v, c): how often each axis value occurs in each group."""
-    stacked = df.select(*keys, F.expr("stack(3, 'x', x, 'y', y, 'z', z) AS (axis, v)"))
-    return (stacked.withColumn("v", F.col("v").cast("double"))
-            .groupBy(*keys, "axis", "v").agg(F.count(F.lit(1)).alias("c")))
-
-
 def axis_percentiles(joined: DataFrame, keys: Sequence[str] = PROFILE_KEYS,
                      levels: Sequence[tuple[float, str]] = PERCENTILES) -> DataFrame:
     """Exact, linearly interpolated percentiles of every axis per group.
@@ -54,8 +47,20 @@ def axis_percentiles(joined: DataFrame, keys: Sequence[str] = PROFILE_KEYS,
     For n values sorted ascending (NaN above +infinity) and level p, h = p(n-1)
     and the result is v[floor h] + (h - floor h)(v[ceil h] - v[floor h]).
     """
+    return percentiles_from_counts(value_counts(joined, keys), keys, levels)
+
+
+def value_counts(df: DataFrame, keys: Sequence[str] = PROFILE_KEYS) -> DataFrame:
+    """Long form (keys, axis, v, c): how often each axis value occurs in each group."""
+    stacked = df.select(*keys, F.expr("stack(3, 'x', x, 'y', y, 'z', z) AS (axis, v)"))
+    return (stacked.withColumn("v", F.col("v").cast("double"))
+            .groupBy(*keys, "axis", "v").agg(F.count(F.lit(1)).alias("c")))
+
+
+def percentiles_from_counts(counts: DataFrame, keys: Sequence[str] = PROFILE_KEYS,
+                            levels: Sequence[tuple[float, str]] = PERCENTILES) -> DataFrame:
+    """Exact percentiles from per-group value counts (see ``value_counts``)."""
     keys = list(keys)
-    counts = _value_counts(joined, keys)
     ranked = prefix_sums(counts, [*keys, "axis"], ["v"], {"c": "c"})
     start = F.col("c_before")
     stop = F.col("c_before") + F.col("c")
@@ -82,6 +87,13 @@ def axis_percentiles(joined: DataFrame, keys: Sequence[str] = PROFILE_KEYS,
     return picked.select(*keys, *outs)
 
 
+def profile_columns() -> list[str]:
+    """The 27 statistic columns in report order."""
+    cols = [f"{a}_{s}" for s in ("min", "avg", "max") for a in AXES]
+    cols += [f"{a}_{suffix}" for _, suffix in PERCENTILES for a in AXES]
+    return cols + [f"{a}_std" for a in AXES]
+
+
 def approx_axis_percentiles(joined: DataFrame, keys: Sequence[str] = ("activity", "device", "sensor"),
                             levels: Sequence[tuple[float, str]] = PERCENTILES,
                             accuracy: int = APPROX_ACCURACY) -> DataFrame:
@@ -100,10 +112,7 @@ def axis_profile(joined: DataFrame, keys: Sequence[str] = PROFILE_KEYS) -> DataF
     moments = axis_moments(joined, keys)
     pct = axis_percentiles(joined, keys)
     both = join_null_safe(moments, pct, keys)
-    cols = [f"{a}_{s}" for s in ("min", "avg", "max") for a in AXES]
-    cols += [f"{a}_{suffix}" for _, suffix in PERCENTILES for a in AXES]
-    cols += [f"{a}_std" for a in AXES]
-    return both.select(*keys, *cols)
+    return both.select(*keys, *profile_columns())
 
 
 def profile_readings(readings: DataFrame, activities: DataFrame) -> DataFrame:
@@ -136,34 +145,40 @@ def run_approx_axis_percentiles(spark: SparkSession, tables_dir: str) -> DataFra
                                                    read_table(spark, tables_dir, "activity_codes")))
 
 
-_JOINED_SQL = """(SELECT r.*, a.activity FROM sensor_readings r JOIN activity_codes a ON r.activity_code = a.code)"""
-
-AXIS_MOMENTS_SQL = f"""
-SELECT subject_id, activity, device, sensor,
-       min(x) AS x_min, min(y) AS y_min, min(z) AS z_min,
+_MOMENT_SQL = """min(x) AS x_min, min(y) AS y_min, min(z) AS z_min,
        avg(CAST(x AS DOUBLE)) AS x_avg, avg(CAST(y AS DOUBLE)) AS y_avg, avg(CAST(z AS DOUBLE)) AS z_avg,
-       max(x) AS x_max, max(y) AS y_max, max(z) AS z_max,
-       stddev_samp(CAST(x AS DOUBLE)) AS x_std, stddev_samp(CAST(y AS DOUBLE)) AS y_std,
-       stddev_samp(CAST(z AS DOUBLE)) AS z_std
-FROM {_JOINED_SQL} GROUP BY ALL
-"""
+       max(x) AS x_max, max(y) AS y_max, max(z) AS z_max"""
+
+_STD_SQL = """stddev_samp(CAST(x AS DOUBLE)) AS x_std, stddev_samp(CAST(y AS DOUBLE)) AS y_std,
+       stddev_samp(CAST(z AS DOUBLE)) AS z_std"""
 
 _PCT_COLS = ",\n       ".join(
     f"quantile_cont(CAST({a} AS DOUBLE), {p}) AS {a}_{s}" for p, s in PERCENTILES for a in AXES)
 
-AXIS_PERCENTILES_SQL = f"""
+
+def axis_profile_sql(readings: str = "sensor_readings") -> str:
+    """DuckDB statement of the axis profile over a readings relation."""
+    return f"""
 SELECT subject_id, activity, device, sensor,
-       {_PCT_COLS}
+       {_MOMENT_SQL},
+       {_PCT_COLS},
+       {_STD_SQL}
+FROM (SELECT r.*, a.activity FROM {readings} r JOIN activity_codes a ON r.activity_code = a.code)
+GROUP BY subject_id, activity, device, sensor
+"""
+
+
+_JOINED_SQL = "(SELECT r.*, a.activity FROM sensor_readings r JOIN activity_codes a ON r.activity_code = a.code)"
+
+AXIS_MOMENTS_SQL = f"""
+SELECT subject_id, activity, device, sensor, {_MOMENT_SQL}, {_STD_SQL}
 FROM {_JOINED_SQL} GROUP BY subject_id, activity, device, sensor
 """
 
-AXIS_PROFILE_SQL = f"""
+AXIS_PERCENTILES_SQL = f"""
 SELECT subject_id, activity, device, sensor,
-       min(x) AS x_min, min(y) AS y_min, min(z) AS z_min,
-       avg(CAST(x AS DOUBLE)) AS x_avg, avg(CAST(y AS DOUBLE)) AS y_avg, avg(CAST(z AS DOUBLE)) AS z_avg,
-       max(x) AS x_max, max(y) AS y_max, max(z) AS z_max,
-       {_PCT_COLS},
-       stddev_samp(CAST(x AS DOUBLE)) AS x_std, stddev_samp(CAST(y AS DOUBLE)) AS y_std,
-       stddev_samp(CAST(z AS DOUBLE)) AS z_std
+       {_PCT_COLS}
 FROM {_JOINED_SQL} GROUP BY subject_id, activity, device, sensor
 """
+
+AXIS_PROFILE_SQL = axis_profile_sql()

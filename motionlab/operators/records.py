@@ -242,3 +242,62 @@ SELECT {_KEYS_SQL},
        TRY_CAST(trim(fields[6]) AS FLOAT) AS z
 FROM {_SIX_SQL}
 """
+
+SAME_SUBJECT_RECORDS_SQL = f"""
+SELECT subject_id, sensor, device, activity_code, timestamp, x, y, z FROM ({CAST_RECORD_FIELDS_SQL})
+WHERE record_subject IS NOT NULL AND subject_id IS NOT NULL AND record_subject = subject_id
+"""
+
+DROP_INCOMPLETE_RECORDS_SQL = f"""
+SELECT * FROM ({CAST_RECORD_FIELDS_SQL})
+WHERE subject_id IS NOT NULL AND sensor IS NOT NULL AND device IS NOT NULL AND record_subject IS NOT NULL
+  AND activity_code IS NOT NULL AND timestamp IS NOT NULL AND x IS NOT NULL AND y IS NOT NULL AND z IS NOT NULL
+"""
+
+VALIDATED_READINGS_SQL = f"""
+SELECT subject_id, sensor, device, activity_code, timestamp, x, y, z FROM ({DROP_INCOMPLETE_RECORDS_SQL})
+WHERE record_subject = subject_id
+"""
+
+_INT_SQL = "CASE WHEN regexp_matches(trim({f}), '^[+-]?[0-9]+$') THEN TRY_CAST(trim({f}) AS {t}) END"
+
+INGEST_REJECT_REPORT_SQL = f"""
+SELECT file_path, CAST(count(*) AS BIGINT) AS records,
+       CAST(count(*) FILTER (WHERE o = 'kept') AS BIGINT) AS kept,
+       CAST(count(*) FILTER (WHERE o = 'empty') AS BIGINT) AS empty,
+       CAST(count(*) FILTER (WHERE o = 'wrong_arity') AS BIGINT) AS wrong_arity,
+       CAST(count(*) FILTER (WHERE o = 'bad_number') AS BIGINT) AS bad_number,
+       CAST(count(*) FILTER (WHERE o = 'subject_mismatch') AS BIGINT) AS subject_mismatch
+FROM (
+  SELECT file_path,
+         CASE WHEN record = '' THEN 'empty'
+              WHEN len(f) <> 6 THEN 'wrong_arity'
+              WHEN rs IS NULL OR ts IS NULL OR TRY_CAST(trim(f[4]) AS FLOAT) IS NULL
+                   OR TRY_CAST(trim(f[5]) AS FLOAT) IS NULL OR TRY_CAST(trim(f[6]) AS FLOAT) IS NULL
+                THEN 'bad_number'
+              WHEN fs IS NULL OR rs <> fs THEN 'subject_mismatch'
+              ELSE 'kept' END AS o
+  FROM (SELECT file_path, record, f,
+               {_INT_SQL.format(f="f[1]", t="INTEGER")} AS rs,
+               {_INT_SQL.format(f="f[3]", t="BIGINT")} AS ts,
+               {_INT_SQL.format(f=_NAME_TOKENS_SQL + "[2]", t="INTEGER")} AS fs
+        FROM (SELECT file_path, record, string_split(record, ',') AS f FROM log_records)))
+GROUP BY file_path
+"""
+
+EXPLORE_LOGS_SQL = f"""
+WITH six AS (SELECT {_KEYS_SQL}, fields[2] AS activity_code FROM {_SIX_SQL})
+SELECT 'files' AS section, CAST(NULL AS VARCHAR) AS value, CAST(count(DISTINCT file_path) AS BIGINT) AS amount,
+       1 AS position FROM log_records
+UNION ALL
+SELECT 'records', NULL, CAST(count(*) AS BIGINT), 1 FROM six
+UNION ALL
+SELECT 'subject', CAST(subject_id AS VARCHAR), NULL, CAST(row_number() OVER (ORDER BY subject_id NULLS FIRST) AS INTEGER)
+FROM (SELECT DISTINCT subject_id FROM six)
+UNION ALL
+SELECT 'sensor', sensor, NULL, CAST(row_number() OVER (ORDER BY sensor NULLS FIRST) AS INTEGER)
+FROM (SELECT DISTINCT sensor FROM six)
+UNION ALL
+SELECT 'activity_code', activity_code, NULL, CAST(row_number() OVER (ORDER BY activity_code NULLS FIRST) AS INTEGER)
+FROM (SELECT DISTINCT activity_code FROM six)
+"""
