@@ -82,9 +82,12 @@ def neighbour_channels(paired: DataFrame, offsets: Sequence[int], series_keys: S
     """Add ``lead_{k}_{c}`` (offset +k) and ``lag_{k}_{c}`` (offset -k) columns.
 
     Offsets count rows, not time, so they cross gaps; a missing neighbour is null.
+    Samples that share a tick (a code listed under two names) are ordered by
+    their label and channels, so the order is total and repeatable.
     """
     series_keys = list(series_keys)
-    ranked = with_group_ranks(paired, series_keys, [order_col], name="_rank").drop("_rank_count")
+    ties = [c for c in ("eating", *channels) if c in paired.columns]
+    ranked = with_group_ranks(paired, series_keys, [order_col, *ties], name="_rank").drop("_rank_count")
     offer = ranked.select(*series_keys, F.col("_rank"), *channels,
                           F.explode(F.array(*[F.lit(int(k)) for k in offsets])).alias("_k"))
     # A sample at rank r is the offset-k neighbour of the sample at rank r - k.
@@ -175,12 +178,12 @@ FROM (SELECT r.subject_id, r.activity_code, c.activity, r.device, r.timestamp,
 WHERE a IS NOT NULL AND g IS NOT NULL
 """
 
+SERIES_WINDOW_SQL = ("OVER (PARTITION BY subject_id, activity_code, device ORDER BY timestamp, eating, "
+                     + ", ".join(CHANNELS) + ")")
 _LEAD_COLS = ",\n       ".join(
-    f"lead({c}, {k}) OVER (PARTITION BY subject_id, activity_code, device ORDER BY timestamp) AS lead_{k}_{c}"
-    for k in range(1, 6) for c in CHANNELS)
+    f"lead({c}, {k}) {SERIES_WINDOW_SQL} AS lead_{k}_{c}" for k in range(1, 6) for c in CHANNELS)
 _LAG_COLS = ",\n       ".join(
-    f"lag({c}, {k}) OVER (PARTITION BY subject_id, activity_code, device ORDER BY timestamp) AS lag_{k}_{c}"
-    for k in range(1, 6) for c in CHANNELS)
+    f"lag({c}, {k}) {SERIES_WINDOW_SQL} AS lag_{k}_{c}" for k in range(1, 6) for c in CHANNELS)
 
 LEAD_FEATURES_SQL = f"SELECT *,\n       {_LEAD_COLS}\nFROM ({PAIR_SENSORS_SQL})"
 LAG_FEATURES_SQL = f"SELECT *,\n       {_LAG_COLS}\nFROM ({PAIR_SENSORS_SQL})"
