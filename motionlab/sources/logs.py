@@ -39,6 +39,12 @@ def read_log_records(spark: SparkSession, root: str, depth: int = LOG_DEPTH) ->
 
 
 def list_log_files(spark: SparkSession, root: str, depth: int = LOG_DEPTH) -> DataFrame:
-    """Every log file under ``root`` (empty ones included) with its size, listed by the executors."""
-    files = spark.read.format("binaryFile").load(log_glob(root, depth)).select("path", "length")
-    return files.select(_relative("path", depth).alias("file_path"), F.col("length").alias("bytes"))
+    """Every log file under ``root``, empty ones included.
+
+    Scans skip zero-length files, so the list comes from the file index that
+    Spark builds when it plans the read (the same listing every scan of the
+    batch uses); only paths travel, never contents.
+    """
+    paths = spark.read.option("lineSep", RECORD_SEPARATOR).text(log_glob(root, depth)).inputFiles()
+    listed = spark.createDataFrame([(p,) for p in paths], "path string")
+    return listed.select(_relative("path", depth).alias("file_path"))
