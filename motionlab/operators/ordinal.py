@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 from motionlab.session import bounded_broadcast, join_null_safe, materialize
 
 _PART = "_ord_part"
+# Largest input that may be numbered or summed with one plain window per group.
+SMALL_RESULT_ROWS = 100_000
 
 
 def _as_col(c: str | Column) -> Column:
@@ -30,6 +32,7 @@ def prefix_sums(
     group_cols: Sequence[str],
     order_cols: Sequence[str | Column],
     weights: dict[str, str | Column],
+    small: bool = False,
 ) -> DataFrame:
     """Add, for every weight ``name``, ``<name>_before`` and ``<name>_total``.
 
@@ -37,11 +40,23 @@ def prefix_sums(
     come strictly earlier in ``order_cols`` order (rows with equal order keys
     are numbered one after another, as ``row_number`` would).  ``<name>_total``
     is the group's sum.  Groups compare null keys as equal.
+
+    ``small=True`` is the caller's promise that ``df`` holds at most
+    ``SMALL_RESULT_ROWS`` rows; plain windows per group are then bounded and
+    cheaper than the partitioned path.
     """
     group_cols = list(group_cols)
     orders = [_as_col(c) for c in order_cols]
     with_w = df.withColumns({f"_w_{k}": _as_col(v).cast("long") if isinstance(v, str) else v
                              for k, v in weights.items()})
+    if small:
+        before_w = Window.partitionBy(*group_cols).orderBy(*orders).rowsBetween(Window.unboundedPreceding, -1)
+        whole_w = Window.partitionBy(*group_cols)
+        out = with_w.withColumns({
+            **{f"{k}_before": F.coalesce(F.sum(f"_w_{k}").over(before_w),
+                                         F.lit(0).cast(with_w.schema[f"_w_{k}"].dataType)) for k in weights},
+            **{f"{k}_total": F.sum(f"_w_{k}").over(whole_w) for k in weights}})
+        return out.drop(*[f"_w_{k}" for k in weights])
     ranged = with_w.repartitionByRange(*[F.col(c) for c in group_cols], *orders)
     tagged = ranged.withColumn(_PART, F.spark_partition_id())
     local_w = (Window.partitionBy(_PART, *group_cols).orderBy(*orders)
@@ -82,10 +97,6 @@ def with_group_ranks(df: DataFrame, group_cols: Sequence[str], order_cols: Seque
             .withColumnRenamed("_rk_total", f"{name}_count"))
 
 
-# Largest result that ``number_rows`` numbers with one plain window.
-SMALL_RESULT_ROWS = 100_000
-
-
 def number_rows(df: DataFrame, order_cols: Sequence[str | Column], name: str = "position") -> DataFrame:
     """Number rows 1..n in ``order_cols`` order.
 

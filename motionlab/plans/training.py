@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -65,8 +66,12 @@ def tune_tree_models_on(train: DataFrame, valid: DataFrame, folds: int = M.DEFAU
     """Forest tuned on tree count and boosted trees on depth; the chosen setting and validation AUC of each."""
     spark = train.sparkSession
     rows = []
-    for name, param, tuned in (("forest", "num_trees", M.fit_forest(train, forest_grid, folds)),
-                               ("boosted", "max_depth", M.fit_gbt(train, boosted_grid, folds))):
+    # The two families are tuned concurrently; each submits its own fold fits as Spark jobs.
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        forest_job = pool.submit(M.fit_forest, train, forest_grid, folds)
+        boosted_job = pool.submit(M.fit_gbt, train, boosted_grid, folds)
+        fitted = (("forest", "num_trees", forest_job.result()), ("boosted", "max_depth", boosted_job.result()))
+    for name, param, tuned in fitted:
         chosen = list(tuned.best.values())[0]
         auc = M.auc_of(tuned.model, M.model_input(valid))
         rows.append((name, param, int(chosen), None if auc is None else auc))
