@@ -125,12 +125,12 @@ def count_files(records: DataFrame) -> DataFrame:
     return records.groupBy("file_path").agg(F.count(F.lit(1)).alias("n_records"))
 
 
-def survey_logs(records: DataFrame) -> DataFrame:
+def summarize_log_batch(records: DataFrame) -> DataFrame:
     """Facts about a log batch as (section, value, amount, position).
 
     ``files`` and ``records`` give counts; ``subject``, ``sensor`` and
     ``activity_code`` list the distinct values among six-field records.  No
-    number is parsed, so bad numbers cannot stop the survey.
+    number is parsed, so bad numbers cannot stop the summary.
     """
     six = filter_arity(records)
     path = F.col("file_path")
@@ -157,9 +157,9 @@ def survey_logs(records: DataFrame) -> DataFrame:
 
 def explore_log_batch(records: DataFrame, activity_code: str, subject_id: int = DEFAULT_SUBJECT,
                       n: int = DEFAULT_PREVIEW_ROWS) -> dict[str, DataFrame]:
-    """The exploration job: the batch survey plus the sign flags of one subject's first readings."""
+    """The exploration job: the batch summary plus the sign flags of one subject's first readings."""
     readings = validate_records(records)
-    return {"survey": survey_logs(records),
+    return {"summary": summarize_log_batch(records),
             "signs": axis_signs(slice_by_code(readings, activity_code, subject_id, n))}
 
 
@@ -204,8 +204,8 @@ def run_ingest_reject_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_explore_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Survey of the log batch."""
-    return survey_logs(read_table(spark, tables_dir, "log_records"))
+    """Summary of the log batch."""
+    return summarize_log_batch(read_table(spark, tables_dir, "log_records"))
 
 
 _SIX_SQL = """(SELECT file_path, record, string_split(record, ',') AS fields FROM log_records

@@ -7,23 +7,20 @@ look-back channels are read from the samples a fixed number of rows later or
 earlier in the series.
 
 Neighbours are found without a window over the whole series (which would put
-one hot subject's recording in a single task): every sample gets its exact rank
-in its series from ``with_group_ranks``, each sample then offers its channels to
-the ranks that need them, and an equi-join on (series, rank) lines them up.
+one hot subject's recording in a single task): see ``neighbour_channels``.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from motionlab.functions.activity import EATING_KEYWORDS, name_matches
 from motionlab.operators.activities import join_activities
 from motionlab.operators.explore import DEFAULT_SEARCH_TEXT, DEFAULT_SUBJECT, slice_by_name
-from motionlab.operators.ordinal import with_group_ranks
-from motionlab.session import read_table
+from motionlab.session import join_null_safe, materialize, read_table
 
 ACCEL, GYRO = "accel", "gyro"
 CHANNELS = ["accel_x", "accel_y", "accel_z", "gyro_x", "gyro_y", "gyro_z"]
@@ -31,6 +28,7 @@ SERIES_KEYS = ["subject_id", "activity_code", "device"]
 PAIRED_COLUMNS = ["subject_id", "timestamp", "device", "eating", "activity_code", *CHANNELS]
 # Look-ahead and look-back depth used unless another is given.
 DEFAULT_WINDOW = 5
+_PIECE = "_piece"
 
 
 def pair_sensors(joined: DataFrame, keywords: Sequence[str] = EATING_KEYWORDS,
@@ -84,26 +82,58 @@ def neighbour_channels(paired: DataFrame, offsets: Sequence[int], series_keys: S
     Offsets count rows, not time, so they cross gaps; a missing neighbour is null.
     Samples that share a tick (a code listed under two names) are ordered by
     their label and channels, so the order is total and repeatable.
+
+    The rows are range-partitioned on (series, tick), so a long series is cut
+    into pieces over several partitions.  ``lead``/``lag`` run in a window per
+    piece, which is bounded by the partition size.  Only a row whose neighbour
+    lies in another piece needs more: such rows sit within ``K`` rows of a piece
+    edge of a series that spans partitions (``K`` the largest offset), at most
+    ``2K`` rows for each of at most two pieces per partition boundary.  Those
+    edge rows get their global rank in the series and are matched with each
+    other by rank; the small patch table is then broadcast back.
     """
     series_keys = list(series_keys)
     ties = [c for c in ("eating", *channels) if c in paired.columns]
-    ranked = with_group_ranks(paired, series_keys, [order_col, *ties], name="_rank").drop("_rank_count")
-    offer = ranked.select(*series_keys, F.col("_rank"), *channels,
+    orders = [F.col(order_col), *[F.col(c) for c in ties]]
+    reach = max(abs(int(k)) for k in offsets)
+    names = {(k, c): (f"lead_{k}_{c}" if k > 0 else f"lag_{-k}_{c}") for k in offsets for c in channels}
+
+    ranged = paired.repartitionByRange(*[F.col(c) for c in series_keys], *orders)
+    tagged = ranged.withColumn(_PIECE, F.spark_partition_id())
+    piece_w = Window.partitionBy(_PIECE, *series_keys).orderBy(*orders)
+    local = tagged.withColumns({
+        **{n: (F.lead(c, k) if k > 0 else F.lag(c, -k)).over(piece_w) for (k, c), n in names.items()},
+        "_lr": F.row_number().over(piece_w) - 1,
+        "_pc": F.count(F.lit(1)).over(Window.partitionBy(_PIECE, *series_keys)),
+    })
+    local = materialize(local)
+
+    # Pieces of series that span partitions, with their offset in the series.
+    series_w = Window.partitionBy(*series_keys)
+    pieces = local.groupBy(_PIECE, *series_keys).agg(F.max("_pc").alias("_size"))
+    spans = (pieces.withColumn("_n", F.count(F.lit(1)).over(series_w)).where(F.col("_n") > 1)
+             .select(_PIECE, *series_keys, F.coalesce(
+                 F.sum("_size").over(series_w.orderBy(_PIECE).rowsBetween(Window.unboundedPreceding, -1)),
+                 F.lit(0)).alias("_off")))
+    # At most two spanning pieces per partition boundary: bounded by the partition count.
+    edges = (join_null_safe(local.select(_PIECE, *series_keys, "_lr", "_pc", *channels), F.broadcast(spans),
+                            [_PIECE, *series_keys])
+             .where((F.col("_lr") < reach) | (F.col("_lr") >= F.col("_pc") - reach))
+             .withColumn("_g", F.col("_off") + F.col("_lr")))
+    offer = (edges.select(*series_keys, "_g", *channels,
                           F.explode(F.array(*[F.lit(int(k)) for k in offsets])).alias("_k"))
-    # A sample at rank r is the offset-k neighbour of the sample at rank r - k.
-    offer = offer.withColumn("_target", F.col("_rank") - F.col("_k")).where(F.col("_target") >= 0)
-    aggs = []
-    names = []
-    for k in offsets:
-        prefix = f"lead_{k}" if k > 0 else f"lag_{-k}"
-        for c in channels:
-            aggs.append(F.max(F.when(F.col("_k") == k, F.col(c))).alias(f"{prefix}_{c}"))
-            names.append(f"{prefix}_{c}")
-    gathered = offer.groupBy(*series_keys, "_target").agg(*aggs)
-    gathered = gathered.select(*[F.col(k).alias(f"_n_{k}") for k in series_keys], "_target", *names)
-    cond = [F.col(k) == F.col(f"_n_{k}") for k in series_keys] + [F.col("_rank") == F.col("_target")]
-    joined = ranked.join(gathered, cond, "left")
-    return joined.select(*paired.columns, *names)
+             .withColumn("_target", F.col("_g") - F.col("_k")))
+    gathered = offer.groupBy(*series_keys, "_target").agg(
+        *[F.max(F.when(F.col("_k") == k, F.col(c))).alias(f"_fix_{n}") for (k, c), n in names.items()])
+    gathered = gathered.withColumnRenamed("_target", "_g")
+    patch = join_null_safe(edges.select(_PIECE, *series_keys, "_lr", "_g"), gathered, [*series_keys, "_g"]).drop("_g")
+
+    out = join_null_safe(local, F.broadcast(patch), [_PIECE, *series_keys, "_lr"], "left")
+    fixed = {}
+    for (k, c), n in names.items():
+        inside = (F.col("_lr") + k < F.col("_pc")) if k > 0 else (F.col("_lr") + k >= 0)
+        fixed[n] = F.when(inside, F.col(n)).otherwise(F.col(f"_fix_{n}"))
+    return out.withColumns(fixed).select(*paired.columns, *names.values())
 
 
 def lead_features(paired: DataFrame, size: int = DEFAULT_WINDOW) -> DataFrame:

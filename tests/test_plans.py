@@ -35,8 +35,18 @@ def test_profile_has_no_python_and_no_collecting_percentile(spark, tables):
     assert "percentile(" not in text.lower()
 
 
-def test_neighbours_do_not_window_whole_series(spark, tables):
-    text = plan(series.run_lead_features(spark, tables))
-    for line in text.splitlines():
-        if line.strip().startswith("Window") or "+- Window" in line:
-            assert "_ord_part" in line, line
+def test_neighbours_do_not_window_whole_series(spark, tables, monkeypatch):
+    seen = []
+    real = series.materialize
+
+    def capture(df):
+        seen.append(plan(df))
+        return real(df)
+
+    monkeypatch.setattr(series, "materialize", capture)
+    series.run_lead_features(spark, tables).collect()
+    shifted = [line for text in seen for line in text.splitlines()
+               if "Window" in line and ("lead(" in line or "lag(" in line)]
+    assert shifted
+    for line in shifted:
+        assert "_piece" in line, line
