@@ -45,7 +45,9 @@ def axis_percentiles(joined: DataFrame, keys: Sequence[str] = PROFILE_KEYS,
     """Exact, linearly interpolated percentiles of every axis per group.
 
     For n values sorted ascending (NaN above +infinity) and level p, h = p(n-1)
-    and the result is v[floor h] + (h - floor h)(v[ceil h] - v[floor h]).
+    and the result is v[floor h] + (h - floor h)(v[ceil h] - v[floor h]),
+    evaluated as (1 - f) v[floor h] + f v[ceil h] so that an infinite end point
+    yields that infinity; an end point that is NaN yields NaN.
     """
     return percentiles_from_counts(value_counts(joined, keys), keys, levels)
 
@@ -82,7 +84,9 @@ def percentiles_from_counts(counts: DataFrame, keys: Sequence[str] = PROFILE_KEY
         frac = h - F.floor(h)
         for a in AXES:
             lo, hi = F.col(f"_{a}_{suffix}_lo"), F.col(f"_{a}_{suffix}_hi")
-            value = F.when((frac == 0) | (lo == hi), lo).otherwise(lo + frac * (hi - lo))
+            # Weighted form of v[lo] + f (v[hi] - v[lo]): equal for finite values, and an
+            # infinite end point gives that infinity instead of inf - inf = NaN.
+            value = F.when((frac == 0) | (lo == hi), lo).otherwise((F.lit(1.0) - frac) * lo + frac * hi)
             outs.append(value.alias(f"{a}_{suffix}"))
     return picked.select(*keys, *outs)
 

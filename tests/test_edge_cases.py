@@ -270,3 +270,11 @@ def test_one_hot_keeps_every_category(spark):
     idx = features.device_index(rows)
     got = {r.device: r.device_onehot for r in features.one_hot(rows, idx).distinct().collect()}
     assert got == {"phone": [1.0, 0.0], "watch": [0.0, 1.0]}
+
+
+def test_percentiles_next_to_infinite_values(spark):
+    vals = [float("-inf"), 1.0, 2.0, 3.0, float("inf")]
+    rows = [(1600, "accel", "phone", "A", t, v, 0.0, 0.0) for t, v in enumerate(vals)]
+    joined = activities.join_activities(spark.createDataFrame(rows, READINGS), dim(spark))
+    r = profile.axis_percentiles(joined).collect()[0]
+    assert (r.x_p05, r.x_p25, r.x_p50, r.x_p75, r.x_p95) == (float("-inf"), 1.0, 2.0, 3.0, float("inf"))
