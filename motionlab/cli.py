@@ -1,6 +1,6 @@
 """Command-line entry point for the batch jobs.
 
-    spark-submit --py-files motionlab.zip -m motionlab.cli ingest --logs /shared/logs --table /shared/readings
+    spark-submit --py-files motionlab.zip motionlab/cli.py ingest --logs /shared/logs --table /shared/readings
     python -m motionlab.cli profile --readings /shared/readings --activities /shared/activity_codes --out /shared/profile
 
 Each command reads its inputs from the given paths, runs one job and writes its
