@@ -7,6 +7,8 @@ group is cut into many balanced partitions; each partition computes local
 running sums, a small per-(partition, group) table of totals gives each piece
 its offset, and a join adds the two.  Rows are materialised in the checkpoint
 folder in between so that partition numbers stay fixed if tasks are re-run.
+Only groups cut by a partition boundary need offsets, so the offset table is
+bounded by the partition count whatever the number of groups.
 """
 
 from __future__ import annotations
@@ -16,7 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from motionlab.session import bounded_broadcast, join_null_safe, materialize
+from motionlab.session import join_null_safe, materialize
 
 _PART = "_ord_part"
 # Largest input that may be numbered or summed with one plain window per group.
@@ -61,25 +63,31 @@ def prefix_sums(
     tagged = ranged.withColumn(_PART, F.spark_partition_id())
     local_w = (Window.partitionBy(_PART, *group_cols).orderBy(*orders)
                .rowsBetween(Window.unboundedPreceding, -1))
+    piece_w = Window.partitionBy(_PART, *group_cols)
     local = tagged.withColumns({
-        f"_local_{k}": F.coalesce(F.sum(f"_w_{k}").over(local_w), F.lit(0).cast(with_w.schema[f"_w_{k}"].dataType))
-        for k in weights
+        **{f"_local_{k}": F.coalesce(F.sum(f"_w_{k}").over(local_w),
+                                     F.lit(0).cast(with_w.schema[f"_w_{k}"].dataType)) for k in weights},
+        **{f"_piece_{k}": F.sum(f"_w_{k}").over(piece_w) for k in weights},
     })
     local = materialize(local)
 
-    piece_totals = local.groupBy(_PART, *group_cols).agg(
-        *[F.sum(f"_w_{k}").alias(f"_piece_{k}") for k in weights])
-    before_w = (Window.partitionBy(*group_cols).orderBy(_PART)
-                .rowsBetween(Window.unboundedPreceding, -1))
-    whole_w = Window.partitionBy(*group_cols)
-    offsets = piece_totals.select(
-        _PART, *group_cols,
-        *[F.coalesce(F.sum(f"_piece_{k}").over(before_w), F.lit(0)).alias(f"_offset_{k}") for k in weights],
-        *[F.sum(f"_piece_{k}").over(whole_w).alias(f"{k}_total") for k in weights],
-    )
-    joined = join_null_safe(local, bounded_broadcast(offsets), [_PART, *group_cols])
-    out = joined.withColumns({f"{k}_before": F.col(f"_offset_{k}") + F.col(f"_local_{k}") for k in weights})
-    drop = [_PART] + [f"_w_{k}" for k in weights] + [f"_local_{k}" for k in weights] + [f"_offset_{k}" for k in weights]
+    # Only a group cut by a partition boundary needs sums from other partitions.
+    # Each boundary cuts at most one group, so these pieces number at most twice
+    # the partition count, and the table is broadcast on that bound.
+    group_w = Window.partitionBy(*group_cols)
+    pieces = local.groupBy(_PART, *group_cols).agg(*[F.max(f"_piece_{k}").alias(f"_piece_{k}") for k in weights])
+    spans = (pieces.withColumn("_pieces", F.count(F.lit(1)).over(group_w)).where(F.col("_pieces") > 1)
+             .select(_PART, *group_cols,
+                     *[F.coalesce(F.sum(f"_piece_{k}").over(group_w.orderBy(_PART)
+                                                           .rowsBetween(Window.unboundedPreceding, -1)),
+                                  F.lit(0)).alias(f"_offset_{k}") for k in weights],
+                     *[F.sum(f"_piece_{k}").over(group_w).alias(f"_span_{k}") for k in weights]))
+    joined = join_null_safe(local, F.broadcast(spans), [_PART, *group_cols], "left")
+    out = joined.withColumns({
+        **{f"{k}_before": F.coalesce(F.col(f"_offset_{k}"), F.lit(0)) + F.col(f"_local_{k}") for k in weights},
+        **{f"{k}_total": F.coalesce(F.col(f"_span_{k}"), F.col(f"_piece_{k}")) for k in weights},
+    })
+    drop = [_PART] + [f"_{p}_{k}" for p in ("w", "local", "piece", "offset", "span") for k in weights]
     return out.drop(*drop)
 
 
