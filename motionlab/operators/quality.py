@@ -56,6 +56,35 @@ def tick_gap_profile(readings: DataFrame, break_ticks: int = DEFAULT_BREAK_TICKS
                       F.coalesce(F.col("breaks"), F.lit(0)).cast("bigint").alias("breaks"))
 
 
+def recording_sessions(readings: DataFrame, break_ticks: int = DEFAULT_BREAK_TICKS,
+                       keys: list[str] = GAP_KEYS) -> DataFrame:
+    """Split each recording at gaps longer than ``break_ticks`` and describe every session.
+
+    A session number is the count of breaks up to a tick, a running sum
+    computed by ``prefix_sums`` so a long recording is never held in one task.
+    Each session reports its first and last tick, rows, distinct ticks and the
+    mean ticks per sample step.
+    """
+    ticks = readings.groupBy(*keys, "timestamp").agg(F.count(F.lit(1)).alias("_rows"))
+    ranked = with_group_ranks(ticks, keys, ["timestamp"], "_r").drop("_r_count")
+    prev = ranked.select(*[F.col(k).alias(f"_p_{k}") for k in keys], (F.col("_r") + 1).alias("_next"),
+                         F.col("timestamp").alias("_prev_ts"))
+    cond = [F.col(k) == F.col(f"_p_{k}") for k in keys] + [F.col("_r") == F.col("_next")]
+    flagged = ranked.join(prev, cond, "left").select(
+        *keys, "timestamp", "_rows",
+        (F.col("timestamp") - F.col("_prev_ts") > F.lit(break_ticks)).cast("long").alias("_break"))
+    flagged = flagged.fillna(0, subset=["_break"])
+    numbered = prefix_sums(flagged, keys, ["timestamp"], {"_break": "_break"})
+    # A tick after a break opens the next session, so its own break counts.
+    numbered = numbered.withColumn("session", F.col("_break_before") + F.col("_break"))
+    out = numbered.groupBy(*keys, "session").agg(
+        F.min("timestamp").alias("start_tick"), F.max("timestamp").alias("end_tick"),
+        F.sum("_rows").alias("rows"), F.count(F.lit(1)).alias("ticks"))
+    step = F.when(F.col("ticks") > 1, (F.col("end_tick") - F.col("start_tick")) / (F.col("ticks") - 1))
+    return out.select(*keys, F.col("session").cast("int"), "start_tick", "end_tick",
+                      F.col("rows").cast("bigint"), F.col("ticks").cast("bigint"), step.alias("mean_step"))
+
+
 def class_balance(paired: DataFrame) -> DataFrame:
     """Paired samples per subject and device with the number and share labelled eating."""
     out = paired.groupBy("subject_id", "device").agg(F.count(F.lit(1)).alias("samples"),
@@ -69,6 +98,11 @@ def run_tick_gap_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tick_gap_profile(read_table(spark, tables_dir, "sensor_readings"))
 
 
+def run_recording_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Recording sessions of the readings table, split at gaps over one second."""
+    return recording_sessions(read_table(spark, tables_dir, "sensor_readings"))
+
+
 def run_class_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Eating share of the paired samples per subject and device."""
     return class_balance(paired_from_tables(spark, tables_dir))
@@ -100,3 +134,17 @@ FROM (SELECT r.subject_id, r.device,
       HAVING count(*) FILTER (WHERE sensor = 'accel') > 0 AND count(*) FILTER (WHERE sensor = 'gyro') > 0)
 GROUP BY subject_id, device
 """
+
+RECORDING_SESSIONS_SQL = """
+WITH t AS (SELECT subject_id, activity_code, device, sensor, timestamp, count(*) AS n
+           FROM sensor_readings GROUP BY ALL),
+b AS (SELECT *, CASE WHEN timestamp - lag(timestamp) OVER w > 1000000000 THEN 1 ELSE 0 END AS brk
+      FROM t WINDOW w AS (PARTITION BY subject_id, activity_code, device, sensor ORDER BY timestamp)),
+s AS (SELECT *, sum(brk) OVER (PARTITION BY subject_id, activity_code, device, sensor ORDER BY timestamp
+                               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS session FROM b)
+SELECT subject_id, activity_code, device, sensor, CAST(session AS INTEGER) AS session,
+       min(timestamp) AS start_tick, max(timestamp) AS end_tick, CAST(sum(n) AS BIGINT) AS rows,
+       CAST(count(*) AS BIGINT) AS ticks,
+       CASE WHEN count(*) > 1 THEN (max(timestamp) - min(timestamp)) / (count(*) - 1) END AS mean_step
+FROM s GROUP BY subject_id, activity_code, device, sensor, session
+"""

@@ -278,3 +278,14 @@ def test_percentiles_next_to_infinite_values(spark):
     joined = activities.join_activities(spark.createDataFrame(rows, READINGS), dim(spark))
     r = profile.axis_percentiles(joined).collect()[0]
     assert (r.x_p05, r.x_p25, r.x_p50, r.x_p75, r.x_p95) == (float("-inf"), 1.0, 2.0, 3.0, float("inf"))
+
+
+def test_recording_sessions_split_at_long_gaps(spark):
+    from motionlab.operators import quality
+    ticks = [0, 50_000_000, 100_000_000, 2_100_000_000, 2_150_000_000, 9_000_000_000]
+    rows = [(1600, "accel", "phone", "A", t, 0.0, 0.0, 0.0) for t in ticks]
+    rows.append(rows[0])
+    out = sorted((r.session, r.start_tick, r.end_tick, r.rows, r.ticks)
+                 for r in quality.recording_sessions(spark.createDataFrame(rows, READINGS)).collect())
+    assert out == [(0, 0, 100_000_000, 4, 3), (1, 2_100_000_000, 2_150_000_000, 2, 2),
+                   (2, 9_000_000_000, 9_000_000_000, 1, 1)]
