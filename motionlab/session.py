@@ -18,21 +18,22 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The session's reliable checkpoint folder, under the shared ``spark.checkpoint.dir``.
 
-    A cluster must name a shared folder there.  Only a local session without
-    the setting gets a fresh temporary folder of its own.
+    A cluster must name a shared folder in ``spark.checkpoint.dir``.  Only a local
+    session with no checkpoint folder at all gets a fresh temporary one.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        master = spark.sparkContext.master or ""
-        if not master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-        root = tempfile.mkdtemp(prefix="motionlab-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
-    return root.rstrip("/")
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if not current:
+        root = spark.conf.get("spark.checkpoint.dir", None)
+        if not root:
+            if not (sc.master or "").startswith("local"):
+                raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+            root = tempfile.mkdtemp(prefix="motionlab-")
+        sc.setCheckpointDir(root)
+        current = sc.getCheckpointDir()
+    return current.rstrip("/")
 
 
 def work_path(spark: SparkSession, label: str) -> str:
