@@ -23,6 +23,8 @@ from motionlab.session import join_null_safe, materialize
 _PART = "_ord_part"
 # Largest input that may be numbered or summed with one plain window per group.
 SMALL_RESULT_ROWS = 100_000
+# Largest group that one task may hold whole (a window partition or an aggregate buffer).
+ONE_TASK_ROWS = 2_000_000
 
 
 def _as_col(c: str | Column) -> Column:
@@ -115,3 +117,25 @@ def number_rows(df: DataFrame, order_cols: Sequence[str | Column], name: str = "
     if df.limit(SMALL_RESULT_ROWS + 1).count() <= SMALL_RESULT_ROWS:
         return df.withColumn(name, F.row_number().over(Window.orderBy(*orders)))
     return with_positions(df, orders, name)
+
+
+def split_by_group_size(df: DataFrame, group_cols: Sequence[str],
+                        one_task_rows: int = ONE_TASK_ROWS) -> tuple[DataFrame, DataFrame | None]:
+    """Split ``df`` into rows of groups with at most ``one_task_rows`` rows and rows of larger groups.
+
+    Returns ``(bounded, large)``; ``large`` is None when no group exceeds the
+    bound.  Group sizes come from one partial aggregate; the large groups'
+    keys are broadcast only when their number is proven small.
+    """
+    from motionlab.session import bounded_broadcast
+
+    group_cols = list(group_cols)
+    sizes = df.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_rows"))
+    hot = sizes.where(F.col("_rows") > F.lit(one_task_rows)).select(*group_cols)
+    if hot.limit(1).count() == 0:
+        return df, None
+    hot = bounded_broadcast(hot.select(*[F.col(k).alias(f"_hot_{k}") for k in group_cols]))
+    match = F.lit(True)
+    for k in group_cols:
+        match = match & F.col(k).eqNullSafe(F.col(f"_hot_{k}"))
+    return df.join(hot, match, "left_anti"), df.join(hot, match, "left_semi")

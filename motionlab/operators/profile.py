@@ -4,12 +4,13 @@
 sensor, the minimum, mean, maximum, five exact percentiles and the sample
 deviation of each of the x, y and z axes.
 
-Moments are algebraic aggregates and merge map-side.  Exact percentiles are
-computed without holding a group in one task: the three axes are stacked into
-one long column, repeated values are counted (a map-side combine that also
-spreads a hot group over many tasks by value), ``prefix_sums`` ranks the
-distinct values of every group across range partitions, and a final grouped
-aggregate picks the two values around each target rank.
+Moments are algebraic aggregates and merge map-side.  Exact percentiles of a
+group up to a row bound use Spark's ``percentile`` aggregate; a larger group is
+never held in one task: the three axes are stacked into one long column,
+repeated values are counted (a map-side combine that also spreads a hot group
+over many tasks by value), ``prefix_sums`` ranks the distinct values of every
+group across range partitions, and a final grouped aggregate picks the two
+values around each target rank.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from motionlab.operators.activities import join_activities
-from motionlab.operators.ordinal import prefix_sums
+from motionlab.operators.ordinal import ONE_TASK_ROWS, prefix_sums, split_by_group_size
 from motionlab.session import join_null_safe, read_table
 
 PROFILE_KEYS = ["subject_id", "activity", "device", "sensor"]
@@ -31,6 +32,7 @@ PERCENTILES = ((0.05, "p05"), (0.25, "p25"), (0.5, "p50"), (0.75, "p75"), (0.95,
 APPROX_ACCURACY = 10_000
 
 
+
 def axis_moments(joined: DataFrame, keys: Sequence[str] = PROFILE_KEYS) -> DataFrame:
     """Min, mean, max and sample deviation of every axis per group."""
     aggs = []
@@ -41,15 +43,33 @@ def axis_moments(joined: DataFrame, keys: Sequence[str] = PROFILE_KEYS) -> DataF
 
 
 def axis_percentiles(joined: DataFrame, keys: Sequence[str] = PROFILE_KEYS,
-                     levels: Sequence[tuple[float, str]] = PERCENTILES) -> DataFrame:
+                     levels: Sequence[tuple[float, str]] = PERCENTILES,
+                     one_task_rows: int = ONE_TASK_ROWS) -> DataFrame:
     """Exact, linearly interpolated percentiles of every axis per group.
 
     For n values sorted ascending (NaN above +infinity) and level p, h = p(n-1)
     and the result is v[floor h] + (h - floor h)(v[ceil h] - v[floor h]),
     evaluated as (1 - f) v[floor h] + f v[ceil h] so that an infinite end point
     yields that infinity; an end point that is NaN yields NaN.
+
+    Groups of at most ``one_task_rows`` rows use Spark's exact ``percentile``
+    aggregate, whose buffer in the one task that finishes a group is bounded by
+    the group's rows.  Larger groups are ranked across partitions (see
+    ``percentiles_from_counts``), so no task ever holds an unbounded group.
     """
-    return percentiles_from_counts(value_counts(joined, keys), keys, levels)
+    keys = list(keys)
+    bounded, large = split_by_group_size(joined, keys, one_task_rows)
+    if large is None:
+        return _percentiles_per_group(bounded, keys, levels)
+    return (_percentiles_per_group(bounded, keys, levels)
+            .unionByName(percentiles_from_counts(value_counts(large, keys), keys, levels)))
+
+
+def _percentiles_per_group(rows: DataFrame, keys: Sequence[str], levels: Sequence[tuple[float, str]]) -> DataFrame:
+    probs = [p for p, _ in levels]
+    per = rows.groupBy(*keys).agg(*[F.percentile(F.col(a).cast("double"), probs).alias(f"_{a}") for a in AXES])
+    return per.select(*keys, *[F.get(F.col(f"_{a}"), i).alias(f"{a}_{suffix}")
+                               for i, (_, suffix) in enumerate(levels) for a in AXES])
 
 
 def value_counts(df: DataFrame, keys: Sequence[str] = PROFILE_KEYS) -> DataFrame:

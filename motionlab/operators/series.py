@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from motionlab.functions.activity import EATING_KEYWORDS, name_matches
 from motionlab.operators.activities import join_activities
 from motionlab.operators.explore import DEFAULT_SEARCH_TEXT, DEFAULT_SUBJECT, slice_by_name
+from motionlab.operators.ordinal import ONE_TASK_ROWS, split_by_group_size
 from motionlab.session import join_null_safe, materialize, read_table
 
 ACCEL, GYRO = "accel", "gyro"
@@ -76,13 +77,43 @@ def pair_sensors_exact(joined: DataFrame, subject_id: int = DEFAULT_SUBJECT,
 
 
 def neighbour_channels(paired: DataFrame, offsets: Sequence[int], series_keys: Sequence[str] = SERIES_KEYS,
-                       order_col: str = "timestamp", channels: Sequence[str] = CHANNELS) -> DataFrame:
+                       order_col: str = "timestamp", channels: Sequence[str] = CHANNELS,
+                       one_task_rows: int = ONE_TASK_ROWS) -> DataFrame:
     """Add ``lead_{k}_{c}`` (offset +k) and ``lag_{k}_{c}`` (offset -k) columns.
 
     Offsets count rows, not time, so they cross gaps; a missing neighbour is null.
     Samples that share a tick (a code listed under two names) are ordered by
     their label and channels, so the order is total and repeatable.
 
+    A series of at most ``one_task_rows`` samples is shifted with one window
+    over the series; longer series go through ``_neighbours_across_pieces``.
+    """
+    bounded, large = split_by_group_size(paired, series_keys, one_task_rows)
+    out = _neighbours_per_series(bounded, offsets, series_keys, order_col, channels)
+    if large is not None:
+        out = out.unionByName(_neighbours_across_pieces(large, offsets, series_keys, order_col, channels))
+    return out
+
+
+def _order_and_names(paired: DataFrame, offsets: Sequence[int], order_col: str, channels: Sequence[str]):
+    ties = [c for c in ("eating", *channels) if c in paired.columns]
+    orders = [F.col(order_col), *[F.col(c) for c in ties]]
+    names = {(k, c): (f"lead_{k}_{c}" if k > 0 else f"lag_{-k}_{c}") for k in offsets for c in channels}
+    return orders, names
+
+
+def _neighbours_per_series(paired: DataFrame, offsets: Sequence[int], series_keys: Sequence[str],
+                           order_col: str, channels: Sequence[str]) -> DataFrame:
+    orders, names = _order_and_names(paired, offsets, order_col, channels)
+    w = Window.partitionBy(*series_keys).orderBy(*orders)
+    shifted = {n: (F.lead(c, k) if k > 0 else F.lag(c, -k)).over(w) for (k, c), n in names.items()}
+    return paired.withColumns(shifted).select(*paired.columns, *names.values())
+
+
+def _neighbours_across_pieces(paired: DataFrame, offsets: Sequence[int], series_keys: Sequence[str],
+                              order_col: str, channels: Sequence[str]) -> DataFrame:
+    """Neighbours of long series without holding a series in one task.
+
     The rows are range-partitioned on (series, tick), so a long series is cut
     into pieces over several partitions.  ``lead``/``lag`` run in a window per
     piece, which is bounded by the partition size.  Only a row whose neighbour
@@ -93,10 +124,8 @@ def neighbour_channels(paired: DataFrame, offsets: Sequence[int], series_keys: S
     other by rank; the small patch table is then broadcast back.
     """
     series_keys = list(series_keys)
-    ties = [c for c in ("eating", *channels) if c in paired.columns]
-    orders = [F.col(order_col), *[F.col(c) for c in ties]]
+    orders, names = _order_and_names(paired, offsets, order_col, channels)
     reach = max(abs(int(k)) for k in offsets)
-    names = {(k, c): (f"lead_{k}_{c}" if k > 0 else f"lag_{-k}_{c}") for k in offsets for c in channels}
 
     ranged = paired.repartitionByRange(*[F.col(c) for c in series_keys], *orders)
     tagged = ranged.withColumn(_PIECE, F.spark_partition_id())

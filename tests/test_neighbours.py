@@ -48,7 +48,8 @@ def test_neighbours_across_partitions(spark, partitions):
     spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
-        got = series.neighbour_channels(df, offsets).collect()
+        # A bound below the long series sends it across pieces; the short ones stay in one window.
+        got = series.neighbour_channels(df, offsets, one_task_rows=50).collect()
     finally:
         for k, v in old.items():
             spark.conf.set(k, v)

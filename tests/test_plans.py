@@ -29,10 +29,16 @@ def test_scan_prunes_columns(spark, tables):
     assert "ReadSchema: struct<subject_id:int>" in text
 
 
-def test_profile_has_no_python_and_no_collecting_percentile(spark, tables):
+def test_profile_keeps_large_groups_out_of_one_task(spark, tables):
     text = plan(profile.run_axis_profile(spark, tables))
     assert "PythonEval" not in text and "ArrowEval" not in text
-    assert "percentile(" not in text.lower()
+    assert "LeftAnti" not in text
+    joined = activities.join_activities(read_table(spark, tables, "sensor_readings"),
+                                        read_table(spark, tables, "activity_codes"))
+    mixed = plan(profile.axis_percentiles(joined, one_task_rows=200))
+    # Groups above the bound are removed before Spark's one-task percentile; they are ranked
+    # separately (that branch is materialised, so only the anti join shows in this plan).
+    assert "LeftAnti" in mixed
 
 
 def test_neighbours_do_not_window_whole_series(spark, tables, monkeypatch):
@@ -44,7 +50,8 @@ def test_neighbours_do_not_window_whole_series(spark, tables, monkeypatch):
         return real(df)
 
     monkeypatch.setattr(series, "materialize", capture)
-    series.run_lead_features(spark, tables).collect()
+    paired = series.paired_from_tables(spark, tables)
+    series.neighbour_channels(paired, [1, 2], one_task_rows=100).collect()
     shifted = [line for text in seen for line in text.splitlines()
                if "Window" in line and ("lead(" in line or "lag(" in line)]
     assert shifted
