@@ -62,7 +62,7 @@ def axis_percentiles(joined: DataFrame, keys: Sequence[str] = PROFILE_KEYS,
     if large is None:
         return _percentiles_per_group(bounded, keys, levels)
     return (_percentiles_per_group(bounded, keys, levels)
-            .unionByName(percentiles_from_counts(value_counts(large, keys), keys, levels)))
+            .unionByName(_ranked_percentiles(value_counts(large, keys), keys, levels)))
 
 
 def _percentiles_per_group(rows: DataFrame, keys: Sequence[str], levels: Sequence[tuple[float, str]]) -> DataFrame:
@@ -80,9 +80,28 @@ def value_counts(df: DataFrame, keys: Sequence[str] = PROFILE_KEYS) -> DataFrame
 
 
 def percentiles_from_counts(counts: DataFrame, keys: Sequence[str] = PROFILE_KEYS,
-                            levels: Sequence[tuple[float, str]] = PERCENTILES) -> DataFrame:
-    """Exact percentiles from per-group value counts (see ``value_counts``)."""
+                            levels: Sequence[tuple[float, str]] = PERCENTILES,
+                            one_task_rows: int = ONE_TASK_ROWS) -> DataFrame:
+    """Exact percentiles from per-group value counts (see ``value_counts``).
+
+    A group with at most ``one_task_rows`` distinct values is finished by
+    Spark's ``percentile`` with the counts as frequencies; larger groups are
+    ranked across partitions.
+    """
     keys = list(keys)
+    bounded, large = split_by_group_size(counts, keys, one_task_rows)
+    probs = [p for p, _ in levels]
+    per = bounded.groupBy(*keys).agg(*[
+        F.percentile(F.when(F.col("axis") == a, F.col("v")), probs,
+                     F.when(F.col("axis") == a, F.col("c"))).alias(f"_{a}") for a in AXES])
+    out = per.select(*keys, *[F.get(F.col(f"_{a}"), i).alias(f"{a}_{suffix}")
+                              for i, (_, suffix) in enumerate(levels) for a in AXES])
+    if large is not None:
+        out = out.unionByName(_ranked_percentiles(large, keys, levels))
+    return out
+
+
+def _ranked_percentiles(counts: DataFrame, keys: list[str], levels: Sequence[tuple[float, str]]) -> DataFrame:
     ranked = prefix_sums(counts, [*keys, "axis"], ["v"], {"c": "c"})
     start = F.col("c_before")
     stop = F.col("c_before") + F.col("c")
