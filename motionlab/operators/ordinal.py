@@ -119,18 +119,20 @@ def number_rows(df: DataFrame, order_cols: Sequence[str | Column], name: str = "
     return with_positions(df, orders, name)
 
 
-def split_by_group_size(df: DataFrame, group_cols: Sequence[str],
-                        one_task_rows: int = ONE_TASK_ROWS) -> tuple[DataFrame, DataFrame | None]:
+def split_by_group_size(df: DataFrame, group_cols: Sequence[str], one_task_rows: int = ONE_TASK_ROWS,
+                        sizes: DataFrame | None = None) -> tuple[DataFrame, DataFrame | None]:
     """Split ``df`` into rows of groups with at most ``one_task_rows`` rows and rows of larger groups.
 
     Returns ``(bounded, large)``; ``large`` is None when no group exceeds the
-    bound.  Group sizes come from one partial aggregate; the large groups'
-    keys are broadcast only when their number is proven small.
+    bound.  Group sizes come from one partial aggregate, or from ``sizes``
+    (group columns plus ``_rows``) when the caller already has them; the large
+    groups' keys are broadcast only when their number is proven small.
     """
     from motionlab.session import bounded_broadcast
 
     group_cols = list(group_cols)
-    sizes = df.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_rows"))
+    if sizes is None:
+        sizes = df.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_rows"))
     hot = sizes.where(F.col("_rows") > F.lit(one_task_rows)).select(*group_cols)
     if hot.limit(1).count() == 0:
         return df, None

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from motionlab.operators.activities import join_activities
 from motionlab.operators.ordinal import ONE_TASK_ROWS, prefix_sums, split_by_group_size
-from motionlab.session import join_null_safe, read_table
+from motionlab.session import join_null_safe, materialize, read_table
 
 PROFILE_KEYS = ["subject_id", "activity", "device", "sensor"]
 AXES = ("x", "y", "z")
@@ -33,9 +33,9 @@ APPROX_ACCURACY = 10_000
 
 
 
-def axis_moments(joined: DataFrame, keys: Sequence[str] = PROFILE_KEYS) -> DataFrame:
-    """Min, mean, max and sample deviation of every axis per group."""
-    aggs = []
+def axis_moments(joined: DataFrame, keys: Sequence[str] = PROFILE_KEYS, with_count: bool = False) -> DataFrame:
+    """Min, mean, max and sample deviation of every axis per group (and its row count as ``_rows``)."""
+    aggs = [F.count(F.lit(1)).alias("_rows")] if with_count else []
     for stat, fn in (("min", F.min), ("avg", F.avg), ("max", F.max)):
         aggs += [fn(a).alias(f"{a}_{stat}") for a in AXES]
     aggs += [F.stddev_samp(F.col(a).cast("double")).alias(f"{a}_std") for a in AXES]
@@ -44,7 +44,7 @@ def axis_moments(joined: DataFrame, keys: Sequence[str] = PROFILE_KEYS) -> DataF
 
 def axis_percentiles(joined: DataFrame, keys: Sequence[str] = PROFILE_KEYS,
                      levels: Sequence[tuple[float, str]] = PERCENTILES,
-                     one_task_rows: int = ONE_TASK_ROWS) -> DataFrame:
+                     one_task_rows: int = ONE_TASK_ROWS, sizes: DataFrame | None = None) -> DataFrame:
     """Exact, linearly interpolated percentiles of every axis per group.
 
     For n values sorted ascending (NaN above +infinity) and level p, h = p(n-1)
@@ -58,7 +58,7 @@ def axis_percentiles(joined: DataFrame, keys: Sequence[str] = PROFILE_KEYS,
     ``percentiles_from_counts``), so no task ever holds an unbounded group.
     """
     keys = list(keys)
-    bounded, large = split_by_group_size(joined, keys, one_task_rows)
+    bounded, large = split_by_group_size(joined, keys, one_task_rows, sizes)
     if large is None:
         return _percentiles_per_group(bounded, keys, levels)
     return (_percentiles_per_group(bounded, keys, levels)
@@ -152,8 +152,10 @@ def approx_axis_percentiles(joined: DataFrame, keys: Sequence[str] = ("activity"
 def axis_profile(joined: DataFrame, keys: Sequence[str] = PROFILE_KEYS) -> DataFrame:
     """The 27-statistic profile: moments and exact percentiles joined per group."""
     keys = list(keys)
-    moments = axis_moments(joined, keys)
-    pct = axis_percentiles(joined, keys)
+    # The moments are small (one row per group) and also give each group's size,
+    # so they are materialised once instead of counting the readings again.
+    moments = materialize(axis_moments(joined, keys, with_count=True))
+    pct = axis_percentiles(joined, keys, sizes=moments.select(*keys, "_rows"))
     both = join_null_safe(moments, pct, keys)
     return both.select(*keys, *profile_columns())
 
