@@ -37,6 +37,7 @@ def prefix_sums(
     order_cols: Sequence[str | Column],
     weights: dict[str, str | Column],
     small: bool = False,
+    one_task_rows: int = ONE_TASK_ROWS,
 ) -> DataFrame:
     """Add, for every weight ``name``, ``<name>_before`` and ``<name>_total``.
 
@@ -46,21 +47,40 @@ def prefix_sums(
     is the group's sum.  Groups compare null keys as equal.
 
     ``small=True`` is the caller's promise that ``df`` holds at most
-    ``SMALL_RESULT_ROWS`` rows; plain windows per group are then bounded and
-    cheaper than the partitioned path.
+    ``SMALL_RESULT_ROWS`` rows.  Otherwise groups proven to hold at most
+    ``one_task_rows`` rows are summed with plain windows per group, and only
+    larger groups take the partitioned path.
     """
     group_cols = list(group_cols)
     orders = [_as_col(c) for c in order_cols]
     with_w = df.withColumns({f"_w_{k}": _as_col(v).cast("long") if isinstance(v, str) else v
                              for k, v in weights.items()})
     if small:
-        before_w = Window.partitionBy(*group_cols).orderBy(*orders).rowsBetween(Window.unboundedPreceding, -1)
-        whole_w = Window.partitionBy(*group_cols)
-        out = with_w.withColumns({
-            **{f"{k}_before": F.coalesce(F.sum(f"_w_{k}").over(before_w),
-                                         F.lit(0).cast(with_w.schema[f"_w_{k}"].dataType)) for k in weights},
-            **{f"{k}_total": F.sum(f"_w_{k}").over(whole_w) for k in weights}})
-        return out.drop(*[f"_w_{k}" for k in weights])
+        return _window_sums(with_w, group_cols, orders, weights)
+    if not group_cols:
+        if with_w.count() <= one_task_rows:
+            return _window_sums(with_w, group_cols, orders, weights)
+        return _ranked_sums(with_w, group_cols, orders, weights)
+    bounded, large = split_by_group_size(with_w, group_cols, one_task_rows)
+    out = _window_sums(bounded, group_cols, orders, weights)
+    if large is not None:
+        out = out.unionByName(_ranked_sums(large, group_cols, orders, weights))
+    return out
+
+
+def _window_sums(with_w: DataFrame, group_cols: list[str], orders: list[Column],
+                 weights: dict[str, str | Column]) -> DataFrame:
+    before_w = Window.partitionBy(*group_cols).orderBy(*orders).rowsBetween(Window.unboundedPreceding, -1)
+    whole_w = Window.partitionBy(*group_cols)
+    out = with_w.withColumns({
+        **{f"{k}_before": F.coalesce(F.sum(f"_w_{k}").over(before_w),
+                                     F.lit(0).cast(with_w.schema[f"_w_{k}"].dataType)) for k in weights},
+        **{f"{k}_total": F.sum(f"_w_{k}").over(whole_w) for k in weights}})
+    return out.drop(*[f"_w_{k}" for k in weights])
+
+
+def _ranked_sums(with_w: DataFrame, group_cols: list[str], orders: list[Column],
+                 weights: dict[str, str | Column]) -> DataFrame:
     ranged = with_w.repartitionByRange(*[F.col(c) for c in group_cols], *orders)
     tagged = ranged.withColumn(_PART, F.spark_partition_id())
     local_w = (Window.partitionBy(_PART, *group_cols).orderBy(*orders)
@@ -93,16 +113,17 @@ def prefix_sums(
     return out.drop(*drop)
 
 
-def with_positions(df: DataFrame, order_cols: Sequence[str | Column], name: str = "position") -> DataFrame:
-    """Number all rows 1..n in ``order_cols`` order without a single-partition window."""
-    ranked = prefix_sums(df, [], order_cols, {"_pos": F.lit(1).cast("long")})
+def with_positions(df: DataFrame, order_cols: Sequence[str | Column], name: str = "position",
+                   one_task_rows: int = ONE_TASK_ROWS) -> DataFrame:
+    """Number all rows 1..n in ``order_cols`` order; beyond ``one_task_rows`` rows no single task holds them all."""
+    ranked = prefix_sums(df, [], order_cols, {"_pos": F.lit(1).cast("long")}, one_task_rows=one_task_rows)
     return ranked.withColumn(name, (F.col("_pos_before") + 1).cast("int")).drop("_pos_before", "_pos_total")
 
 
 def with_group_ranks(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[str | Column],
-                     name: str = "rank") -> DataFrame:
+                     name: str = "rank", one_task_rows: int = ONE_TASK_ROWS) -> DataFrame:
     """Number rows 0..n-1 within each group in ``order_cols`` order, and add ``<name>_count``."""
-    ranked = prefix_sums(df, group_cols, order_cols, {"_rk": F.lit(1).cast("long")})
+    ranked = prefix_sums(df, group_cols, order_cols, {"_rk": F.lit(1).cast("long")}, one_task_rows=one_task_rows)
     return (ranked.withColumnRenamed("_rk_before", name)
             .withColumnRenamed("_rk_total", f"{name}_count"))
 
