@@ -8,6 +8,7 @@ from __future__ import annotations
 import math
 from collections import Counter
 
+import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -74,3 +75,32 @@ def test_complete_windows_keep_n_minus_size(spark, lengths):
             features.complete_windows(series.lead_features(paired)).groupBy("subject_id").count().collect()}
     for i, n in enumerate(lengths):
         assert kept.get(1600 + i, 0) == max(0, n - 5)
+
+
+score = st.sampled_from([0.0, 0.1, 0.25, 0.5, 0.5, 0.75, 0.9, 1.0])
+
+
+@SETTINGS
+@given(st.lists(st.tuples(score, st.integers(min_value=0, max_value=1)), min_size=2, max_size=40))
+def test_auc_and_best_threshold_match_brute_force(spark, pairs):
+    from motionlab.operators import metrics
+    rows = [(i, "m", p, y) for i, (p, y) in enumerate(pairs)]
+    df = spark.createDataFrame(rows, "example_id long, model string, probability double, label int")
+    pos = [p for p, y in pairs if y == 1]
+    neg = [p for p, y in pairs if y == 0]
+    auc = metrics.roc_auc(df).collect()[0].auc
+    if pos and neg:
+        wins = sum(1.0 if a > b else 0.5 if a == b else 0.0 for a in pos for b in neg)
+        assert auc == pytest.approx(wins / (len(pos) * len(neg)))
+    else:
+        assert auc is None
+    best = None
+    for t in sorted({p for p, _ in pairs}):
+        tp = sum(1 for p, y in pairs if p >= t and y == 1)
+        fp = sum(1 for p, y in pairs if p >= t and y == 0)
+        fn = sum(1 for p, y in pairs if p < t and y == 1)
+        f1 = 2 * tp / (2 * tp + fp + fn) if (2 * tp + fp + fn) else -1.0
+        if best is None or (f1, t) >= best:
+            best = (f1, t)
+    got = metrics.confusion_matrix(df).collect()[0]
+    assert got.threshold == best[1]
