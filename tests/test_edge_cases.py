@@ -289,3 +289,12 @@ def test_recording_sessions_split_at_long_gaps(spark):
                  for r in quality.recording_sessions(spark.createDataFrame(rows, READINGS)).collect())
     assert out == [(0, 0, 100_000_000, 4, 3), (1, 2_100_000_000, 2_150_000_000, 2, 2),
                    (2, 9_000_000_000, 9_000_000_000, 1, 1)]
+
+
+def test_reject_report_agrees_with_the_validated_load(spark, odd_tables):
+    from motionlab.session import read_table
+    logs = read_table(spark, odd_tables, "log_records")
+    report = records.reject_report(logs).collect()
+    assert all(r.records == r.kept + r.empty + r.wrong_arity + r.bad_number + r.subject_mismatch for r in report)
+    assert sum(r.records for r in report) == logs.count()
+    assert sum(r.kept for r in report) == records.validate_records(logs).count()
