@@ -298,3 +298,15 @@ def test_reject_report_agrees_with_the_validated_load(spark, odd_tables):
     assert all(r.records == r.kept + r.empty + r.wrong_arity + r.bad_number + r.subject_mismatch for r in report)
     assert sum(r.records for r in report) == logs.count()
     assert sum(r.kept for r in report) == records.validate_records(logs).count()
+
+
+def test_log_exploration_reports(spark):
+    rows = [(PATH, "1600,A,3,1.0,-1.0,0.0"), (PATH, "1600,A,1,-2.0,2.0,nan"), (PATH, "1600,B,2,1,2,3"),
+            (PATH, "1600,A,4,abc,1,1"), (PATH, "")]
+    reports = records.explore_log_batch(records_df(spark, rows), "A")
+    summary = {(r.section, r.value): r.amount for r in reports["summary"].collect()}
+    assert summary[("files", None)] == 1 and summary[("records", None)] == 4
+    assert ("activity_code", "A") in summary and ("activity_code", "B") in summary
+    signs = [(r.timestamp, r.x_positive, r.y_positive, r.z_positive)
+             for r in reports["signs"].orderBy("position").collect()]
+    assert signs == [(1, False, True, True), (3, True, False, True)]
