@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,25 +19,49 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def checkpoint_root(spark: SparkSession) -> str:
     """The session's reliable checkpoint folder, under the shared ``spark.checkpoint.dir``.
 
-    A cluster must name a shared folder in ``spark.checkpoint.dir``.  Only a local
-    session with no checkpoint folder at all gets a fresh temporary one.
+    A session that names no checkpoint folder gets one under its warehouse
+    directory, which a cluster shares between the driver and the executors.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if not current:
         root = spark.conf.get("spark.checkpoint.dir", None)
-        if not root:
-            if not (sc.master or "").startswith("local"):
-                raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-            root = tempfile.mkdtemp(prefix="motionlab-")
-        sc.setCheckpointDir(root)
+        sc.setCheckpointDir(root or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints")
         current = sc.getCheckpointDir()
     return current.rstrip("/")
 
 
+# Work folders made by this process that still exist.
+_made: set[str] = set()
+
+
 def work_path(spark: SparkSession, label: str) -> str:
     """A new, unused folder path under the shared checkpoint folder."""
-    return f"{checkpoint_root(spark)}/motionlab/{label}-{uuid.uuid4().hex}"
+    path = f"{checkpoint_root(spark)}/motionlab/{label}-{uuid.uuid4().hex}"
+    _made.add(path)
+    return path
+
+
+def save(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` once to a new shared work folder and read it back.
+
+    Later steps then see the same rows even if executors are lost, and read
+    only the columns they need.
+    """
+    path = work_path(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def clean_work(spark: SparkSession, *frames: DataFrame) -> None:
+    """Delete work folders that this process made: those that ``frames`` read, or all without frames."""
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    read = {f.rsplit("/", 1)[0] for df in frames for f in df.inputFiles()}
+    for path in sorted(_made):
+        if not frames or any(r.endswith(path.split(":", 1)[-1]) for r in read):
+            folder = jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(conf).delete(folder, True)
+            _made.discard(path)
 
 
 def materialize(df: DataFrame) -> DataFrame:
