@@ -170,10 +170,11 @@ def _blocks(vocabulary_json: str, emit: Callable) -> Callable:
         encode = encoder(vocabulary_json)
         ids, tokens, size, first = [], [], 0, None
         for batch in batches:
-            for part, doc_id, text in zip(*(batch.column(c).to_pylist() for c in ("part", "doc_id", "text"))):
-                first = part << 40 if first is None else first
+            if first is None and batch.num_rows:
+                first = batch.column("part")[0].as_py() << 40
+            for doc_id, own in zip(batch.column("doc_id").to_pylist(), encode([t or "" for t in batch.column("text").to_pylist()])):
                 ids.append(doc_id)
-                tokens.append(next(encode([text or ""])))
+                tokens.append(own)
                 size += len(tokens[-1])
                 if size >= BLOCK_TOKENS:
                     first = yield from emit(ids, tokens, first)

@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Callable, Iterator
+from itertools import chain
 
 import numpy as np
-import regex
 
 END_ID = 2
 END = np.array([END_ID], "<u4").tobytes()
 # Texts of these characters only need no Unicode composition and have plain lower-case forms.
-PLAIN = regex.compile(r"[\t\n\r -~¡-¬®-ÿ]*")
-PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+")
+PLAIN = re.compile(r"[\t\n\r -~¡-¬®-±´-¸º»¿-ÿ]*")
+PIECES = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[^\W\d_]+|\d|(?:[^\w\s]|_)+")
+TEXTS_AT_ONCE = 256
 CACHED_WORDS = 1_000_000
 
 
@@ -35,18 +37,16 @@ def encoder(vocabulary_json: str) -> Callable[[list[str]], Iterator[np.ndarray]]
     known: dict[str, bytes] = {}
 
     def encode(texts: list[str]) -> Iterator[np.ndarray]:
-        for text in texts:
-            if not PLAIN.fullmatch(text) or "<|" in text:
-                ids = np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-            else:
-                words = PIECES.findall(text.lower())
-                fresh = list(set(words).difference(known))
-                if fresh:
-                    if len(known) > CACHED_WORDS:
-                        known.clear()
-                        fresh = list(set(words))
-                    known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(fresh, tokenizer.encode_batch_fast(fresh, add_special_tokens=False)))
-                ids = b"".join(map(known.__getitem__, words))
-            yield np.frombuffer(ids + END, "<u4")
+        for low in range(0, len(texts), TEXTS_AT_ONCE):
+            part = texts[low : low + TEXTS_AT_ONCE]
+            words = [PIECES.findall(t.lower()) if PLAIN.fullmatch(t) and "<|" not in t else None for t in part]
+            if len(known) > CACHED_WORDS:
+                known.clear()
+            fresh = list(set(chain.from_iterable(filter(None, words))).difference(known))
+            for word, encoding in zip(fresh, tokenizer.encode_batch_fast(fresh, add_special_tokens=False)):
+                known[word] = np.array(encoding.ids, "<u4").tobytes()
+            for text, own in zip(part, words):
+                ids = np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes() if own is None else b"".join(map(known.__getitem__, own))
+                yield np.frombuffer(ids + END, "<u4")
 
     return encode
