@@ -68,5 +68,8 @@ def parse_long(text: Column) -> Column:
 
 
 def parse_float(text: Column) -> Column:
-    """Text to a 32-bit float; nan, inf and Infinity are values, malformed text is null."""
-    return text.try_cast("float")
+    """Text to a 32-bit float; nan, inf and Infinity are values, malformed text is null.
+
+    A cast alone would also take type suffixes and hexadecimal numbers (``1.5f``, ``0x1p3``).
+    """
+    return F.when(~text.rlike(r"(?i)^\s*[+-]?(0x.*|[0-9.].*[df])\s*$"), text.try_cast("float"))

@@ -24,18 +24,18 @@ MODEL_NAMES = ("logistic", "forest", "boosted", "network")
 
 def examples_with_split(readings: DataFrame, activities: DataFrame, keywords: Sequence[str] = EATING_KEYWORDS,
                         size: int = DEFAULT_WINDOW, weights: Sequence[float] = DEFAULT_WEIGHTS,
-                        seed: int = DEFAULT_SPLIT_SEED) -> DataFrame:
+                        seed: int = DEFAULT_SPLIT_SEED, finite_only: bool = False) -> DataFrame:
     """Examples of the readings with a seeded row-level 'train' / 'valid' assignment."""
-    examples = build_examples(pair_sensors(join_activities(readings, activities), keywords), size)
+    examples = build_examples(pair_sensors(join_activities(readings, activities), keywords), size, finite_only=finite_only)
     return examples.withColumn("split", split_flag(F.struct(*ROW_KEYS), weights, seed))
 
 
 def prepare_training_examples(readings: DataFrame, activities: DataFrame, train_path: str, valid_path: str,
                               keywords: Sequence[str] = EATING_KEYWORDS, size: int = DEFAULT_WINDOW,
                               weights: Sequence[float] = DEFAULT_WEIGHTS,
-                              seed: int = DEFAULT_SPLIT_SEED) -> DataFrame:
+                              seed: int = DEFAULT_SPLIT_SEED, finite_only: bool = False) -> DataFrame:
     """Build, split and write examples to the two folders; returns the rows read back, tagged by folder."""
-    tagged = examples_with_split(readings, activities, keywords, size, weights, seed)
+    tagged = examples_with_split(readings, activities, keywords, size, weights, seed, finite_only)
     write_examples(tagged, train_path, valid_path)
     return read_example_folders(readings.sparkSession, train_path, valid_path)
 
@@ -49,7 +49,7 @@ def train_eating_logistic(records: DataFrame, activities: DataFrame, folds: int
                           grid: dict[str, list] = M.LOGISTIC_GRID, seed: int = DEFAULT_SPLIT_SEED) -> DataFrame:
     """Logs to a tuned logistic model: its coefficients, intercept, settings and validation AUC."""
     spark = records.sparkSession
-    examples = examples_with_split(validate_records(records), activities, seed=seed)
+    examples = examples_with_split(validate_records(records), activities, seed=seed, finite_only=True)
     train, valid = M.splits(examples)
     tuned = M.fit_logistic(train, grid, folds)
     lr = tuned.model
@@ -130,7 +130,7 @@ def logs_to_model_ranking(records: DataFrame, activities: DataFrame, train_path:
                           folds: int = M.DEFAULT_FOLDS) -> tuple[DataFrame, dict[str, str]]:
     """Raw logs to prepared example folders to four trained models ranked by validation AUC."""
     spark = records.sparkSession
-    prepare_training_examples(validate_records(records), activities, train_path, valid_path)
+    prepare_training_examples(validate_records(records), activities, train_path, valid_path, finite_only=True)
     train, valid = M.splits(read_example_folders(spark, train_path, valid_path))
     return rank_four_models(train, valid, folds)
 
