@@ -81,6 +81,19 @@ def test_repeated_lines_keep_one_occurrence(spark):
     assert drop_repeated_lines(table.limit(0)).count() == 0
 
 
+def test_edited_lines_keep_one_occurrence(spark):
+    """Of a made-up line and two copies with another word each, the first stays, however often each occurs."""
+    own = random.Random(3)
+    texts = []
+    for _ in range(60):
+        line = own.choices(WORDS, k=24)
+        for k in (None, 3, 17):
+            texts += [" ".join("other" if i == k else w for i, w in enumerate(line))] * own.choice((1, 2))
+    starts = [k for k, t in enumerate(texts) if t not in texts[:k] and "other" not in t]
+    got = drop_repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert sorted(r.doc_id for r in got.where("text <> ''").collect()) == starts
+
+
 def test_nearest_vectors_reach_most_true_neighbours(spark):
     vectors = np.random.default_rng(2).normal(size=(600, 16)).astype(np.float32)
     rows = [(i, v.tolist()) for i, v in enumerate(vectors)] + [(600, None), (620, [0.0] * 16), (640, [float("nan")] * 16)]
