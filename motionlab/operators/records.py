@@ -72,9 +72,15 @@ def drop_incomplete(typed: DataFrame) -> DataFrame:
 
 
 def validate_records(records: DataFrame) -> DataFrame:
-    """The validating load: keep six-field records whose numbers parse and whose subject matches."""
+    """The validating load: keep six-field records whose numbers parse and whose subject matches.
+
+    No null is left, and the schema says so: written tables have required columns.
+    """
     typed = cast_fields(filter_arity(records))
-    return filter_same_subject(drop_incomplete(typed)).select(*READING_COLUMNS)
+    kept = filter_same_subject(drop_incomplete(typed))
+    # The default is never used; it tells Spark that the column cannot be null.
+    default = lambda c: F.lit("" if kept.schema[c].dataType.typeName() == "string" else 0).cast(kept.schema[c].dataType)
+    return kept.select(*[F.coalesce(c, default(c)).alias(c) for c in READING_COLUMNS])
 
 
 def failfast_records(records: DataFrame) -> DataFrame:

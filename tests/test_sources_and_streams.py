@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 from collections import Counter
 
+import pyarrow.dataset as ds
 from pyspark.sql import functions as F
 
 from motionlab.operators import records
@@ -41,6 +42,12 @@ def test_log_files_round_trip(spark, tables, scratch):
     assert logs.list_log_files(spark, scratch).count() == len(files)
 
 
+def test_validated_readings_have_required_columns(spark, tables, scratch):
+    ingest.ingest_validated(read_table(spark, tables, "log_records"), f"{scratch}/readings")
+    written = ds.dataset(f"{scratch}/readings", format="parquet").schema
+    assert written.names and not any(field.nullable for field in written)
+
+
 def test_ingest_log_folder_writes_and_replaces(spark, tables, scratch):
     table = read_table(spark, tables, "log_records").where(F.col("record") != "")
     files: dict[str, list[str]] = {}
