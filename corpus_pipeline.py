@@ -7,6 +7,8 @@ of ``documents``; the last returns the packed pieces.
 
 from __future__ import annotations
 
+from fractions import Fraction
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,8 +36,8 @@ def drop_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each group of near copies, the one with the smallest id."""
-    return _without(docs, similar_texts(docs).where("component_id <> doc_id"))
+    """One document of each group that shares four fifths of its five-word runs, the one with the smallest id."""
+    return _without(docs, similar_texts(docs, Fraction(4, 5), 5).where("component_id <> doc_id"))
 
 
 def drop_leaked(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

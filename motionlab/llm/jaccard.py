@@ -64,11 +64,12 @@ def _group_keys(shingles: np.ndarray, spread: np.ndarray, level: int, differ: in
     """Keys of a set in one size class: the contents of its non-empty shingle groups.
 
     With more groups than differences, two similar sets agree in one group.  That
-    group could be empty in both, which tells nothing.  A few spare groups allow
-    for this; a set with more empty groups than spare ones is grouped once more
-    by another hash, as any partner with the same gaps is too.
+    group could be empty in both, which tells nothing.  Spare groups allow for
+    this, more than the smallest set of the class leaves empty on average; a set
+    with more empty groups than spare ones is grouped once more by another hash,
+    as any partner with the same gaps is too.
     """
-    spare = (differ > 8) + differ // 160
+    spare = (differ > 8) + int(2.5 * differ * np.exp(-(1.5**level) / max(1, differ)))
     groups = differ + 1 + spare
     salt = 0
     while True:

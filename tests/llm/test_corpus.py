@@ -6,6 +6,7 @@ import re
 import numpy as np
 import pytest
 
+from corpus_pipeline import drop_near_copies
 from motionlab.llm.decontaminate import find_leaks
 from motionlab.llm.jaccard import similar_texts
 from motionlab.llm.language_model import score_language
@@ -55,6 +56,18 @@ def test_similar_texts_equal_all_pairs(docs):
     assert similar_texts(docs.limit(0)).count() == 0
 
 
+def test_near_copies_with_a_few_edits_go(spark):
+    """Made-up copies with two other words, with 15% more text and of a long text; each has its original."""
+    own = random.Random(5)
+    short, long = ([f"w{own.randrange(10**6)}" for _ in range(n)] for n in (100, 2500))
+    edited = ["other" if k in (30, 60) else w for k, w in enumerate(short)]
+    changed = [f"new{k}" if k % 60 == 0 else w for k, w in enumerate(long)]
+    more = long[:1000] + [f"more{k}" for k in range(150)]
+    texts = [short, edited, long, changed, long[:1000], more, own.sample(long, 500)]
+    table = spark.createDataFrame([(k, " ".join(t)) for k, t in enumerate(texts)], "doc_id long, text string")
+    assert sorted(r.doc_id for r in drop_near_copies(spark, table, "").collect()) == [0, 2, 4, 6]
+
+
 def test_leaks_find_exact_and_edited_copies(spark):
     item = prose(40)
     edited = [w if k % 9 else "changed" for k, w in enumerate(item)]
