@@ -1,15 +1,13 @@
 """Benchmark decontamination: find exact and edited copies of test items in training texts.
 
-Word trigrams of the test items seed the search.  A first pass counts in how many
-texts each occurs; an item keeps its rarest ones, relative to its own, so an item
-that leaked into very many texts keeps its seeds.  A second pass finds texts that
-hold at least two seeds of an item near one diagonal and scores that region with a
-Smith-Waterman alignment of words.
+All word trigrams of the test items seed the search, however common they are, so an
+item that leaked into very many texts is found in each.  Where a text holds at least
+two seeds of an item near one diagonal, a Smith-Waterman alignment of words scores
+that region.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -17,13 +15,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from motionlab.llm.words import grams, word_chunks
+from motionlab.llm.words import Chunk, grams, word_chunks
 from motionlab.session import read_table
 
 SIZE = 3
 SIMILARITY = 0.5
 # Test words that one pass holds in each task; a larger benchmark takes several passes.
 BLOCK_WORDS = 2_000_000
+# Places of seeds that are sorted at once.
+MOST_VOTES = 2_000_000
 
 
 def align(item: np.ndarray, text: np.ndarray) -> tuple[float, int, int]:
@@ -54,58 +54,77 @@ def align(item: np.ndarray, text: np.ndarray) -> tuple[float, int, int]:
     return best[0] / len(item), best[1], best[2]
 
 
-def _counts(seeds: np.ndarray):
-    """How many texts of a partition hold each seed."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(len(seeds), np.int64)
-        for batch in batches:
-            for chunk in word_chunks(batch.column("text")):
-                runs = grams(chunk.hashes, SIZE)
-                at = np.minimum(np.searchsorted(seeds, runs), len(seeds) - 1)
-                hits = np.flatnonzero(seeds[at] == runs)
-                texts = np.searchsorted(chunk.bounds, hits, "right")
-                np.add.at(total, np.unique(np.stack([texts, at[hits]]), axis=1)[1], 1)
-        kept = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(kept, pa.int64()), pa.array(total[kept])], names=["seed", "texts"])
-
-    return run, "seed long, texts long"
-
-
-def _matches(items: list[tuple[int, np.ndarray]], seeds: np.ndarray, places: dict[int, list[tuple[int, int]]], similarity: float):
-    def regions(runs: np.ndarray, length: int) -> Iterator[tuple[int, int, int]]:
-        """(item, first word, last word) where at least two seeds of an item, or all it has, lie near a diagonal."""
-        at = np.minimum(np.searchsorted(seeds, runs), len(seeds) - 1)
-        votes = defaultdict(list)
-        for p in np.flatnonzero(seeds[at] == runs):
-            for item, q in places[int(at[p])]:
-                votes[item].append(int(p) - q)
-        for item, diagonals in votes.items():
-            diagonals.sort()
-            size = len(items[item][1])
-            slack, low = max(5, size // 4), 0
-            for k in range(1, len(diagonals) + 1):
-                if k == len(diagonals) or diagonals[k] - diagonals[k - 1] > slack:
-                    if k - low >= min(2, max(1, size - SIZE)):
-                        yield item, max(0, diagonals[low] - slack), min(length, diagonals[k - 1] + size + slack)
-                    low = k
+class _Seeds:
+    """Every trigram of the items, with all its places in them."""
+
+    def __init__(self, items: list[np.ndarray]):
+        runs = [grams(words, SIZE) for words in items]
+        self.sizes = np.array([len(words) for words in items])
+        self.hashes, at = np.unique(np.concatenate(runs), return_inverse=True)
+        order = np.argsort(at, kind="stable")
+        self.firsts = np.searchsorted(at[order], np.arange(len(self.hashes) + 1))
+        self.items = np.repeat(np.arange(len(items)), [len(r) for r in runs])[order]
+        self.offsets = np.concatenate([np.arange(len(r)) for r in runs])[order]
+
+    def regions(self, chunk: Chunk) -> Iterator[tuple[int, int, int, int]]:
+        """(text, item, first word, end word) where at least two seeds of an item, or all it has, lie near a diagonal."""
+        runs = grams(chunk.hashes, SIZE)
+        at = np.minimum(np.searchsorted(self.hashes, runs), len(self.hashes) - 1)
+        hits = np.flatnonzero(self.hashes[at] == runs)
+        texts = np.searchsorted(chunk.bounds, hits, "right") - 1
+        whole = hits + SIZE <= chunk.bounds[texts + 1]
+        hits, texts, at = hits[whole], texts[whole], at[hits[whole]]
+        votes = np.concatenate([[0], np.cumsum(self.firsts[at + 1] - self.firsts[at])])
+        low = 0
+        while low < len(hits):
+            # As many whole texts as fit, so the votes of each meet; one at least.
+            high = int(np.searchsorted(votes, votes[low] + MOST_VOTES, "right")) - 1
+            if high < len(hits):
+                high = int(np.searchsorted(texts, texts[high]))
+            if high <= low:
+                high = int(np.searchsorted(texts, texts[low], "right"))
+            yield from self._lines(hits[low:high], texts[low:high], at[low:high], chunk.bounds)
+            low = high
+
+    def _lines(self, hits: np.ndarray, texts: np.ndarray, at: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
+        many = self.firsts[at + 1] - self.firsts[at]
+        own = np.repeat(self.firsts[at] - np.cumsum(many) + many, many) + np.arange(many.sum())
+        text, item = np.repeat(texts, many), self.items[own]
+        diagonal = np.repeat(hits - bounds[texts], many) - self.offsets[own]
+        order = np.lexsort((diagonal, item, text))
+        text, item, diagonal = text[order], item[order], diagonal[order]
+        slack = np.maximum(5, self.sizes // 4)
+        new = (text[1:] != text[:-1]) | (item[1:] != item[:-1]) | (np.diff(diagonal) > slack[item[1:]])
+        first = np.flatnonzero(np.concatenate([[True], new]))
+        last = np.append(first[1:], len(text)) - 1
+        enough = last - first + 1 >= np.clip(self.sizes[item[first]] - SIZE, 1, 2)
+        first, last = first[enough], last[enough]
+        text, item = text[first], item[first]
+        starts = np.maximum(0, diagonal[first] - slack[item])
+        ends = np.minimum(bounds[text + 1] - bounds[text], diagonal[last] + self.sizes[item] + slack[item])
+        yield from zip(text.tolist(), item.tolist(), starts.tolist(), ends.tolist())
+
+
+def _matches(items: list[tuple[int, np.ndarray]], seeds: _Seeds, similarity: float):
+    def best(item: np.ndarray, words: np.ndarray) -> tuple[float, int, int]:
+        # No alignment scores more than the share of the item's words that occur at all.
+        return align(item, words) if np.isin(item, words).mean() >= similarity else (-1.0, 0, 0)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: dict[tuple[int, bytes], tuple[float, int, int]] = {}
         for batch in batches:
             ids, found = batch.column("doc_id").to_pylist(), []
             for chunk in word_chunks(batch.column("text")):
-                for k, (low, high) in enumerate(zip(chunk.bounds[:-1], chunk.bounds[1:])):
-                    words = chunk.hashes[low:high]
-                    for item, start, end in regions(grams(words, SIZE), len(words)):
-                        key = (item, words[start:end].tobytes())
-                        if key not in known:
-                            if len(known) > 20_000:
-                                known.clear()
-                            known[key] = align(items[item][1], words[start:end])
-                        score, a, b = known[key]
-                        if score >= similarity:
-                            found.append((ids[chunk.first + k], items[item][0], score, start + a, start + b))
+                for k, item, start, end in seeds.regions(chunk):
+                    words = chunk.hashes[chunk.bounds[k] + start : chunk.bounds[k] + end]
+                    key = (item, words.tobytes())
+                    if key not in known:
+                        if len(known) > 20_000:
+                            known.clear()
+                        known[key] = best(items[item][1], words)
+                    score, a, b = known[key]
+                    if score >= similarity:
+                        found.append((ids[chunk.first + k], items[item][0], score, start + a, start + b))
             columns = [*zip(*found)] or [()] * 5
             kinds = (pa.int64(), pa.int64(), pa.float64(), pa.int64(), pa.int64())
             yield pa.RecordBatch.from_arrays([pa.array(c, kind) for c, kind in zip(columns, kinds)], names=["doc_id", "item_id", "score", "first_word", "end_word"])
@@ -135,18 +154,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = SIMILA
                     items.append((part.column("item_id")[chunk.first + k].as_py(), chunk.hashes[low:high].copy()))
         if not items:
             continue
-        seeds = np.unique(np.concatenate([grams(words, SIZE) for _, words in items]))
-        texts = np.zeros(len(seeds), np.int64)
-        for row in docs.mapInArrow(*_counts(seeds)).groupBy("seed").agg(F.sum("texts").alias("texts")).collect():
-            texts[row.seed] = row.texts
-        places = defaultdict(list)
-        for item, (_, words) in enumerate(items):
-            own = np.searchsorted(seeds, grams(words, SIZE))
-            rare = texts[own] <= 4 * np.median(texts[own]) + 1
-            for q in np.flatnonzero(rare):
-                places[int(own[q])].append((item, int(q)))
-        kept = np.array(sorted(places))
-        found.append(docs.mapInArrow(*_matches(items, seeds[kept], {k: places[int(s)] for k, s in enumerate(kept)}, similarity)))
+        found.append(docs.mapInArrow(*_matches(items, _Seeds([words for _, words in items]), similarity)))
     if not found:
         return docs.limit(0).selectExpr("doc_id", "doc_id item_id", "0D score", "0L first_word", "0L end_word")
     result = found[0]

@@ -79,6 +79,17 @@ def test_leaks_find_exact_and_edited_copies(spark):
     assert find_leaks(table, benchmark.limit(0)).count() == find_leaks(table.limit(0), benchmark).count() == 0
 
 
+def test_leaks_find_an_edited_passage_in_many_texts(spark):
+    """A made-up item of which every fifth word is another, in many texts, next to a few exact copies."""
+    own = random.Random(7)
+    item = [f"w{k}" for k in range(40)]
+    edited = [w if k % 5 else "changed" for k, w in enumerate(item)]
+    texts = [own.choices(WORDS, k=20) + (item if k < 2 else edited) + own.choices(WORDS, k=30) for k in range(40)] + [own.choices(WORDS, k=90)]
+    table = spark.createDataFrame([(k, " ".join(t)) for k, t in enumerate(texts)], "doc_id long, text string")
+    found = find_leaks(table, spark.createDataFrame([(7, " ".join(item))], "item_id long, text string")).collect()
+    assert sorted(r.doc_id for r in found) == list(range(40))
+
+
 def test_license_names(spark):
     texts = ["see the MIT License or the\nApache-License", "GNU General Public", None, "", "MIT License"]
     got = {r.doc_id: r for r in scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
