@@ -11,7 +11,7 @@ from motionlab.llm.decontaminate import find_leaks
 from motionlab.llm.jaccard import similar_texts
 from motionlab.llm.language_model import score_language
 from motionlab.llm.licenses import scan_licenses
-from motionlab.llm.line_dedup import drop_repeated_lines
+from motionlab.llm.line_dedup import drop_repeated_lines, similar_lines
 from motionlab.llm.neighbours import nearest_vectors
 from motionlab.llm.quality import score_quality
 from motionlab.llm.toxicity import Lexicon, score_toxicity
@@ -118,6 +118,17 @@ def test_edited_lines_keep_one_occurrence(spark):
     assert sorted(r.doc_id for r in got.where("text <> ''").collect()) == starts
 
 
+def test_similar_lines_meet_among_many_unrelated_ones(spark):
+    """Made-up lines of few different words share many blocks; each still finds its copy with another word."""
+    own = random.Random(4)
+    lines = [own.choices(WORDS[:30], k=16) for _ in range(1500)]
+    copies = [["other" if k == 5 else w for k, w in enumerate(line)] for line in lines[:300]]
+    table = spark.createDataFrame([(k, " ".join(line)) for k, line in enumerate(lines + copies)], "id long, norm string")
+    for links in (similar_lines(table), similar_lines(table, piece_lines=20)):
+        found = {(r.a, r.b) for r in links.collect()}
+        assert sum((k, 1500 + k) in found for k in range(300)) >= 297
+
+
 def test_nearest_vectors_reach_most_true_neighbours(spark):
     vectors = np.random.default_rng(2).normal(size=(600, 16)).astype(np.float32)
     rows = [(i, v.tolist()) for i, v in enumerate(vectors)] + [(600, None), (620, [0.0] * 16), (640, [float("nan")] * 16)]
