@@ -129,6 +129,18 @@ def test_similar_lines_meet_among_many_unrelated_ones(spark):
         assert sum((k, 1500 + k) in found for k in range(300)) >= 297
 
 
+def test_short_lines_meet_whichever_word_is_edited(spark):
+    """Made-up lines of 5 to 12 words, each with a copy in which one letter of one word is another or one word is missing."""
+    own = random.Random(6)
+    lines = [["".join(own.choices("abcdefgh", k=6)) for _ in range(n)] for n in range(5, 13) for _ in range(12)]
+    copies = []
+    for k, line in enumerate(lines):
+        at = k % len(line)
+        copies.append(line[:at] + ([] if len(line) > 6 and k % 2 else [line[at][:-1] + "z"]) + line[at + 1 :])
+    table = spark.createDataFrame([(k, " ".join(line)) for k, line in enumerate(lines + copies)], "id long, norm string")
+    assert {(r.a, r.b) for r in similar_lines(table).collect()} == {(k, k + len(lines)) for k in range(len(lines))}
+
+
 def test_nearest_vectors_reach_most_true_neighbours(spark):
     vectors = np.random.default_rng(2).normal(size=(600, 16)).astype(np.float32)
     rows = [(i, v.tolist()) for i, v in enumerate(vectors)] + [(600, None), (620, [0.0] * 16), (640, [float("nan")] * 16)]
