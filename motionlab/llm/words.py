@@ -43,7 +43,7 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(32))
 
 
-def _power(length: int) -> tuple[np.ndarray, np.ndarray]:
+def powers(length: int) -> tuple[np.ndarray, np.ndarray]:
     if len(_powers["up"]) < length:
         for name, base in (("up", _BASE), ("down", pow(_BASE, -1, 2**64))):
             steps = np.full(length, base, np.uint64)
@@ -86,7 +86,7 @@ def _words(data: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, ...]:
     opens[edges] = inside[edges]
     closes[edges - 1] = inside[edges - 1]
     starts, ends = np.flatnonzero(opens), np.flatnonzero(closes) + 1
-    up, down = _power(len(data))
+    up, down = powers(len(data))
     total = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(_TABLE[data] * up, out=total[1:])
     return mix((total[ends] - total[starts]) * down[starts]), np.searchsorted(starts, cuts), starts, ends
