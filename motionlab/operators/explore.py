@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from motionlab.functions.activity import EATING_KEYWORDS, name_contains
 from motionlab.operators.activities import READING_COLUMNS, join_activities, label_readings
-from motionlab.operators.ordinal import number_rows, with_positions
+from motionlab.operators.ordinal import number_values, tick_slice, with_positions
 from motionlab.session import read_table
 
 # Subject used by the single-subject previews unless another is given.
@@ -22,7 +22,7 @@ DEFAULT_SEARCH_TEXT = "walking"
 
 def distinct_values(df: DataFrame, column: str) -> DataFrame:
     """Distinct values of one column, numbered ascending."""
-    return number_rows(df.select(column).distinct(), [F.col(column).asc()])
+    return number_values(df, column)
 
 
 def activity_coverage(readings: DataFrame) -> DataFrame:
@@ -76,7 +76,7 @@ def named_activity_slice(readings: DataFrame, activities: DataFrame, subject_id:
     """The whole named slice, numbered by timestamp, device, sensor, then axes."""
     rows = slice_by_name(join_activities(readings, activities), subject_id, text).select(
         "activity", "timestamp", "device", "sensor", "x", "y", "z")
-    return with_positions(rows, ["timestamp", "device", "sensor", "x", "y", "z"])
+    return with_positions(rows, ["timestamp", "device", "sensor", "x", "y", "z"], tick_slice("timestamp"))
 
 
 def preview_labelled(readings: DataFrame, activities: DataFrame, n: int = DEFAULT_PREVIEW_ROWS,

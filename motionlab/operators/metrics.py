@@ -3,7 +3,7 @@
 All metrics take a table of (group..., score, label) and are computed per group
 (usually per model).  Scores are first counted per distinct value, so the work
 that needs an order runs over distinct scores, and ``prefix_sums`` supplies the
-running class counts across range partitions instead of a global window.
+running class counts slice by slice instead of in a global window.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from motionlab.operators.ordinal import number_rows, prefix_sums
+from motionlab.operators.ordinal import number_rows, prefix_sums, value_slice
 from motionlab.session import read_table
 
 GROUP = ["model"]
@@ -33,23 +33,21 @@ def scored_examples(scores: DataFrame, examples: DataFrame) -> DataFrame:
     return kept.join(examples.select("example_id", "label"), "example_id", "inner")
 
 
-def _class_counts(scored: DataFrame, group: Sequence[str], score: str, label: str,
-                  small: bool = False) -> DataFrame:
+def _class_counts(scored: DataFrame, group: Sequence[str], score: str, label: str) -> DataFrame:
     counts = scored.groupBy(*group, score).agg(
         F.count_if(F.col(label) == 1).alias("pos"), F.count_if(F.col(label) == 0).alias("neg"))
-    return prefix_sums(counts, group, [score], {"pos": "pos", "neg": "neg"}, small=small)
+    return prefix_sums(counts, group, [score], {"pos": "pos", "neg": "neg"}, value_slice(score))
 
 
 def roc_auc(scored: DataFrame, group: Sequence[str] = GROUP, score: str = "probability",
-            label: str = "label", digits: int = 4, small: bool = False) -> DataFrame:
+            label: str = "label", digits: int = 4) -> DataFrame:
     """Exact area under the ROC curve per group, ties counted one half.
 
     It is the share of (label 1, label 0) pairs whose label-1 score is higher;
     null when a group lacks either class.  ``auc_<digits>`` rounds half-even.
-    ``small=True`` promises at most ``SMALL_RESULT_ROWS`` scored rows.
     """
     group = list(group)
-    ranked = _class_counts(scored, group, score, label, small)
+    ranked = _class_counts(scored, group, score, label)
     wins = F.col("pos").cast("double") * (F.col("neg_before").cast("double") + F.col("neg").cast("double") / 2)
     per = ranked.groupBy(*group).agg(F.sum(wins).alias("_u"), F.max("pos_total").alias("_p"),
                                      F.max("neg_total").alias("_n"), F.sum(F.col("pos") + F.col("neg")).alias("n"))

@@ -1,14 +1,10 @@
 """Order-dependent numbering that stays distributed when one group is huge.
 
-A window partitioned by a group key sends the whole group to one task.  When a
-single subject, series or model can hold a third of all rows that task becomes
-unbounded.  ``prefix_sums`` instead range-partitions on (group, order), so a hot
-group is cut into many balanced partitions; each partition computes local
-running sums, a small per-(partition, group) table of totals gives each piece
-its offset, and a join adds the two.  Rows are materialised in the checkpoint
-folder in between so that partition numbers stay fixed if tasks are re-run.
-Only groups cut by a partition boundary need offsets, so the offset table is
-bounded by the partition count whatever the number of groups.
+A window over a whole group sends it to one task, and a single subject, series or model can
+hold a third of all rows.  The order is therefore cut into *slices*: numbers that grow with
+the order, such as the minute of a tick or the magnitude of a value.  Rows are numbered and
+summed within their slice, and a small table of slice totals, summed in turn, tells what came
+before each slice.  The slices of a group are bounded by the range of its values, not by its rows.
 """
 
 from __future__ import annotations
@@ -17,148 +13,79 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
-from motionlab.session import join_null_safe, materialize
+# About a minute of nanosecond ticks.
+SLICE_TICKS = 64_000_000_000
+# Slices for each factor e in magnitude, from a millionth upwards.
+VALUE_SLICES = 256
 
-_PART = "_ord_part"
-# Largest input that may be numbered or summed with one plain window per group.
-SMALL_RESULT_ROWS = 100_000
-# Largest group that one task may hold whole (a window partition or an aggregate buffer).
-ONE_TASK_ROWS = 2_000_000
 
+def tick_slice(column: str | Column) -> Column:
+    """The stretch of about a minute that a tick falls into."""
+    tick = F.col(column) if isinstance(column, str) else column
+    return tick - F.pmod(tick, F.lit(SLICE_TICKS))
 
-def _as_col(c: str | Column) -> Column:
-    return F.col(c) if isinstance(c, str) else c
 
+def value_slice(column: str | Column) -> Column:
+    """A whole number that grows with a numeric value: nulls first, then by magnitude and sign, NaN last."""
+    value = (F.col(column) if isinstance(column, str) else column).cast("double")
+    size = F.least(F.log1p(F.abs(value) * 1e6) * VALUE_SLICES, F.lit(1e6))
+    return F.when(value.isNull(), -2_000_000).when(F.isnan(value), 2_000_000).otherwise(
+        (F.signum(value) * size).cast("int"))
 
-def prefix_sums(
-    df: DataFrame,
-    group_cols: Sequence[str],
-    order_cols: Sequence[str | Column],
-    weights: dict[str, str | Column],
-    small: bool = False,
-    one_task_rows: int = ONE_TASK_ROWS,
-) -> DataFrame:
-    """Add, for every weight ``name``, ``<name>_before`` and ``<name>_total``.
 
-    ``<name>_before`` is the sum of the weight over rows of the same group that
-    come strictly earlier in ``order_cols`` order (rows with equal order keys
-    are numbered one after another, as ``row_number`` would).  ``<name>_total``
-    is the group's sum.  Groups compare null keys as equal.
+def hash_slice(column: str) -> Column:
+    """The leading bits of a 64-bit hash."""
+    return F.shiftright(column, 52)
+
+
+def prefix_sums(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[str | Column], weights: dict[str, str],
+                slices: Column) -> DataFrame:
+    """Add, for every weight ``name``, ``<name>_before`` and ``<name>_total``.
 
-    ``small=True`` is the caller's promise that ``df`` holds at most
-    ``SMALL_RESULT_ROWS`` rows.  Otherwise groups proven to hold at most
-    ``one_task_rows`` rows are summed with plain windows per group, and only
-    larger groups take the partitioned path.
+    ``<name>_before`` is the sum of the weight over rows of the same group that come
+    strictly earlier in ``order_cols`` order (rows with equal order keys are numbered one
+    after another, as ``row_number`` would).  ``<name>_total`` is the group's sum.  Groups
+    compare null keys as equal.  ``slices`` must never fall along the order.
     """
-    group_cols = list(group_cols)
-    orders = [_as_col(c) for c in order_cols]
-    with_w = df.withColumns({f"_w_{k}": _as_col(v).cast("long") if isinstance(v, str) else v
-                             for k, v in weights.items()})
-    if small:
-        return _window_sums(with_w, group_cols, orders, weights)
-    if not group_cols:
-        if with_w.count() <= one_task_rows:
-            return _window_sums(with_w, group_cols, orders, weights)
-        return _ranked_sums(with_w, group_cols, orders, weights)
-    bounded, large = split_by_group_size(with_w, group_cols, one_task_rows)
-    out = _window_sums(bounded, group_cols, orders, weights)
-    if large is not None:
-        out = out.unionByName(_ranked_sums(large, group_cols, orders, weights))
-    return out
-
-
-def _window_sums(with_w: DataFrame, group_cols: list[str], orders: list[Column],
-                 weights: dict[str, str | Column]) -> DataFrame:
-    before_w = Window.partitionBy(*group_cols).orderBy(*orders).rowsBetween(Window.unboundedPreceding, -1)
-    whole_w = Window.partitionBy(*group_cols)
-    out = with_w.withColumns({
-        **{f"{k}_before": F.coalesce(F.sum(f"_w_{k}").over(before_w),
-                                     F.lit(0).cast(with_w.schema[f"_w_{k}"].dataType)) for k in weights},
-        **{f"{k}_total": F.sum(f"_w_{k}").over(whole_w) for k in weights}})
-    return out.drop(*[f"_w_{k}" for k in weights])
-
-
-def _ranked_sums(with_w: DataFrame, group_cols: list[str], orders: list[Column],
-                 weights: dict[str, str | Column]) -> DataFrame:
-    ranged = with_w.repartitionByRange(*[F.col(c) for c in group_cols], *orders)
-    tagged = ranged.withColumn(_PART, F.spark_partition_id())
-    local_w = (Window.partitionBy(_PART, *group_cols).orderBy(*orders)
-               .rowsBetween(Window.unboundedPreceding, -1))
-    piece_w = Window.partitionBy(_PART, *group_cols)
-    local = tagged.withColumns({
-        **{f"_local_{k}": F.coalesce(F.sum(f"_w_{k}").over(local_w),
-                                     F.lit(0).cast(with_w.schema[f"_w_{k}"].dataType)) for k in weights},
-        **{f"_piece_{k}": F.sum(f"_w_{k}").over(piece_w) for k in weights},
-    })
-    local = materialize(local)
-
-    # Only a group cut by a partition boundary needs sums from other partitions.
-    # Each boundary cuts at most one group, so these pieces number at most twice
-    # the partition count, and the table is broadcast on that bound.
-    group_w = Window.partitionBy(*group_cols)
-    pieces = local.groupBy(_PART, *group_cols).agg(*[F.max(f"_piece_{k}").alias(f"_piece_{k}") for k in weights])
-    spans = (pieces.withColumn("_pieces", F.count(F.lit(1)).over(group_w)).where(F.col("_pieces") > 1)
-             .select(_PART, *group_cols,
-                     *[F.coalesce(F.sum(f"_piece_{k}").over(group_w.orderBy(_PART)
-                                                           .rowsBetween(Window.unboundedPreceding, -1)),
-                                  F.lit(0)).alias(f"_offset_{k}") for k in weights],
-                     *[F.sum(f"_piece_{k}").over(group_w).alias(f"_span_{k}") for k in weights]))
-    joined = join_null_safe(local, F.broadcast(spans), [_PART, *group_cols], "left")
-    out = joined.withColumns({
-        **{f"{k}_before": F.coalesce(F.col(f"_offset_{k}"), F.lit(0)) + F.col(f"_local_{k}") for k in weights},
-        **{f"{k}_total": F.coalesce(F.col(f"_span_{k}"), F.col(f"_piece_{k}")) for k in weights},
-    })
-    drop = [_PART] + [f"_{p}_{k}" for p in ("w", "local", "piece", "offset", "span") for k in weights]
-    return out.drop(*drop)
-
-
-def with_positions(df: DataFrame, order_cols: Sequence[str | Column], name: str = "position",
-                   one_task_rows: int = ONE_TASK_ROWS) -> DataFrame:
-    """Number all rows 1..n in ``order_cols`` order; beyond ``one_task_rows`` rows no single task holds them all."""
-    ranked = prefix_sums(df, [], order_cols, {"_pos": F.lit(1).cast("long")}, one_task_rows=one_task_rows)
-    return ranked.withColumn(name, (F.col("_pos_before") + 1).cast("int")).drop("_pos_before", "_pos_total")
-
-
-def with_group_ranks(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[str | Column],
-                     name: str = "rank", one_task_rows: int = ONE_TASK_ROWS) -> DataFrame:
+    # One struct compares nulls as equal and keeps a join on the partitioning that the windows use.
+    group = F.struct(*group_cols) if group_cols else F.struct(F.lit(0).alias("all"))
+    rows = df.withColumns({**{f"_w_{k}": F.col(v).cast("long") for k, v in weights.items()}, "_group": group, "_slice": slices})
+    rows = rows.repartition("_group", "_slice")
+    within = Window.partitionBy("_group", "_slice").orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, -1)
+    local = rows.withColumns({f"_local_{k}": F.coalesce(F.sum(f"_w_{k}").over(within), F.lit(0)) for k in weights})
+
+    earlier = Window.partitionBy("_group").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    totals = rows.groupBy("_group", "_slice").agg(*[F.sum(f"_w_{k}").alias(f"_w_{k}") for k in weights])
+    totals = totals.select("_group", "_slice", *[c for k in weights for c in (
+        F.coalesce(F.sum(f"_w_{k}").over(earlier), F.lit(0)).alias(f"_offset_{k}"),
+        F.sum(f"_w_{k}").over(Window.partitionBy("_group")).alias(f"{k}_total"))])
+    return local.join(totals, ["_group", "_slice"]).select(*df.columns, *[c for k in weights for c in (
+        (F.col(f"_offset_{k}") + F.col(f"_local_{k}")).alias(f"{k}_before"), F.col(f"{k}_total"))])
+
+
+def with_group_ranks(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[str | Column], slices: Column,
+                     name: str = "rank") -> DataFrame:
     """Number rows 0..n-1 within each group in ``order_cols`` order, and add ``<name>_count``."""
-    ranked = prefix_sums(df, group_cols, order_cols, {"_rk": F.lit(1).cast("long")}, one_task_rows=one_task_rows)
-    return (ranked.withColumnRenamed("_rk_before", name)
-            .withColumnRenamed("_rk_total", f"{name}_count"))
+    ranked = prefix_sums(df.withColumn("_one", F.lit(1)), group_cols, order_cols, {"_rk": "_one"}, slices).drop("_one")
+    return ranked.withColumnsRenamed({"_rk_before": name, "_rk_total": f"{name}_count"})
 
 
-def number_rows(df: DataFrame, order_cols: Sequence[str | Column], name: str = "position") -> DataFrame:
-    """Number rows 1..n in ``order_cols`` order.
+def with_positions(df: DataFrame, order_cols: Sequence[str | Column], slices: Column, name: str = "position") -> DataFrame:
+    """Number all rows 1..n in ``order_cols`` order."""
+    ranked = with_group_ranks(df, [], order_cols, slices, "_pos")
+    return ranked.withColumn(name, (F.col("_pos") + 1).cast("int")).drop("_pos", "_pos_count")
 
-    A result proven to hold at most ``SMALL_RESULT_ROWS`` rows is numbered by a
-    single ``row_number`` window; anything larger goes through ``with_positions``.
-    """
-    orders = [_as_col(c) for c in order_cols]
-    if df.limit(SMALL_RESULT_ROWS + 1).count() <= SMALL_RESULT_ROWS:
-        return df.withColumn(name, F.row_number().over(Window.orderBy(*orders)))
-    return with_positions(df, orders, name)
 
+def number_rows(df: DataFrame, order_cols: Sequence[str | Column], name: str = "position") -> DataFrame:
+    """Number rows 1..n in one window: for lists that do not grow with the data, such as codes, devices or models."""
+    return df.withColumn(name, F.row_number().over(Window.orderBy(*order_cols)))
 
-def split_by_group_size(df: DataFrame, group_cols: Sequence[str], one_task_rows: int = ONE_TASK_ROWS,
-                        sizes: DataFrame | None = None) -> tuple[DataFrame, DataFrame | None]:
-    """Split ``df`` into rows of groups with at most ``one_task_rows`` rows and rows of larger groups.
 
-    Returns ``(bounded, large)``; ``large`` is None when no group exceeds the
-    bound.  Group sizes come from one partial aggregate, or from ``sizes``
-    (group columns plus ``_rows``) when the caller already has them; the large
-    groups' keys are broadcast only when their number is proven small.
-    """
-    from motionlab.session import bounded_broadcast
-
-    group_cols = list(group_cols)
-    if sizes is None:
-        sizes = df.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_rows"))
-    hot = sizes.where(F.col("_rows") > F.lit(one_task_rows)).select(*group_cols)
-    if hot.limit(1).count() == 0:
-        return df, None
-    hot = bounded_broadcast(hot.select(*[F.col(k).alias(f"_hot_{k}") for k in group_cols]))
-    match = F.lit(True)
-    for k in group_cols:
-        match = match & F.col(k).eqNullSafe(F.col(f"_hot_{k}"))
-    return df.join(hot, match, "left_anti"), df.join(hot, match, "left_semi")
+def number_values(df: DataFrame, column: str) -> DataFrame:
+    """Distinct values of a column, numbered ascending; numbers such as subjects may be very many, names are few."""
+    values = df.select(column).distinct()
+    if isinstance(values.schema[column].dataType, NumericType):
+        return with_positions(values, [column], value_slice(column))
+    return number_rows(values, [column])

@@ -4,25 +4,22 @@
 sensor, the minimum, mean, maximum, five exact percentiles and the sample
 deviation of each of the x, y and z axes.
 
-Moments are algebraic aggregates and merge map-side.  Exact percentiles of a
-group up to a row bound use Spark's ``percentile`` aggregate; a larger group is
-never held in one task: the three axes are stacked into one long column,
-repeated values are counted (a map-side combine that also spreads a hot group
-over many tasks by value), ``prefix_sums`` ranks the distinct values of every
-group across range partitions, and a final grouped aggregate picks the two
-values around each target rank.
+Moments are algebraic aggregates and merge map-side.  For exact percentiles no group is
+held in one task, and no full sort is needed: the readings are first counted in coarse
+slices of values, and only values in the slices that hold a wanted rank are then looked at.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from motionlab.operators.activities import join_activities
-from motionlab.operators.ordinal import ONE_TASK_ROWS, prefix_sums, split_by_group_size
-from motionlab.session import join_null_safe, materialize, read_table
+from motionlab.operators.ordinal import value_slice
+from motionlab.session import join_null_safe, read_table
 
 PROFILE_KEYS = ["subject_id", "activity", "device", "sensor"]
 AXES = ("x", "y", "z")
@@ -32,10 +29,9 @@ PERCENTILES = ((0.05, "p05"), (0.25, "p25"), (0.5, "p50"), (0.75, "p75"), (0.95,
 APPROX_ACCURACY = 10_000
 
 
-
-def axis_moments(joined: DataFrame, keys: Sequence[str] = PROFILE_KEYS, with_count: bool = False) -> DataFrame:
-    """Min, mean, max and sample deviation of every axis per group (and its row count as ``_rows``)."""
-    aggs = [F.count(F.lit(1)).alias("_rows")] if with_count else []
+def axis_moments(joined: DataFrame, keys: Sequence[str] = PROFILE_KEYS) -> DataFrame:
+    """Min, mean, max and sample deviation of every axis per group."""
+    aggs = []
     for stat, fn in (("min", F.min), ("avg", F.avg), ("max", F.max)):
         aggs += [fn(a).alias(f"{a}_{stat}") for a in AXES]
     aggs += [F.stddev_samp(F.col(a).cast("double")).alias(f"{a}_std") for a in AXES]
@@ -43,66 +39,48 @@ def axis_moments(joined: DataFrame, keys: Sequence[str] = PROFILE_KEYS, with_cou
 
 
 def axis_percentiles(joined: DataFrame, keys: Sequence[str] = PROFILE_KEYS,
-                     levels: Sequence[tuple[float, str]] = PERCENTILES,
-                     one_task_rows: int = ONE_TASK_ROWS, sizes: DataFrame | None = None) -> DataFrame:
+                     levels: Sequence[tuple[float, str]] = PERCENTILES) -> DataFrame:
     """Exact, linearly interpolated percentiles of every axis per group.
 
     For n values sorted ascending (NaN above +infinity) and level p, h = p(n-1)
     and the result is v[floor h] + (h - floor h)(v[ceil h] - v[floor h]),
     evaluated as (1 - f) v[floor h] + f v[ceil h] so that an infinite end point
     yields that infinity; an end point that is NaN yields NaN.
-
-    Groups of at most ``one_task_rows`` rows use Spark's exact ``percentile``
-    aggregate, whose buffer in the one task that finishes a group is bounded by
-    the group's rows.  Larger groups are ranked across partitions (see
-    ``percentiles_from_counts``), so no task ever holds an unbounded group.
     """
-    keys = list(keys)
-    bounded, large = split_by_group_size(joined, keys, one_task_rows, sizes)
-    if large is None:
-        return _percentiles_per_group(bounded, keys, levels)
-    return (_percentiles_per_group(bounded, keys, levels)
-            .unionByName(_ranked_percentiles(value_counts(large, keys), keys, levels)))
+    return percentiles_from_counts(axis_values(joined, keys).withColumn("c", F.lit(1)), keys, levels)
 
 
-def _percentiles_per_group(rows: DataFrame, keys: Sequence[str], levels: Sequence[tuple[float, str]]) -> DataFrame:
-    probs = [p for p, _ in levels]
-    per = rows.groupBy(*keys).agg(*[F.percentile(F.col(a).cast("double"), probs).alias(f"_{a}") for a in AXES])
-    return per.select(*keys, *[F.get(F.col(f"_{a}"), i).alias(f"{a}_{suffix}")
-                               for i, (_, suffix) in enumerate(levels) for a in AXES])
+def axis_values(df: DataFrame, keys: Sequence[str] = PROFILE_KEYS) -> DataFrame:
+    """Long form (keys, axis, v): every axis value as a row of its own."""
+    return df.select(*keys, F.expr("stack(3, 'x', double(x), 'y', double(y), 'z', double(z)) AS (axis, v)"))
 
 
 def value_counts(df: DataFrame, keys: Sequence[str] = PROFILE_KEYS) -> DataFrame:
-    """Long form (keys, axis, v, c): how often each axis value occurs in each group."""
-    stacked = df.select(*keys, F.expr("stack(3, 'x', x, 'y', y, 'z', z) AS (axis, v)"))
-    return (stacked.withColumn("v", F.col("v").cast("double"))
-            .groupBy(*keys, "axis", "v").agg(F.count(F.lit(1)).alias("c")))
+    """How often each axis value occurs in each group (keys, axis, v, c)."""
+    return axis_values(df, keys).groupBy(*keys, "axis", "v").agg(F.count(F.lit(1)).alias("c"))
+
+
+def _target_positions(levels: Sequence[tuple[float, str]], total: Column) -> list[Column]:
+    return [end(F.lit(p) * (total - 1)) for p, _ in levels for end in (F.floor, F.ceil)]
 
 
 def percentiles_from_counts(counts: DataFrame, keys: Sequence[str] = PROFILE_KEYS,
-                            levels: Sequence[tuple[float, str]] = PERCENTILES,
-                            one_task_rows: int = ONE_TASK_ROWS) -> DataFrame:
-    """Exact percentiles from per-group value counts (see ``value_counts``).
+                            levels: Sequence[tuple[float, str]] = PERCENTILES) -> DataFrame:
+    """Exact percentiles from counted values (keys, axis, v, c); a value may come in several rows.
 
-    A group with at most ``one_task_rows`` distinct values is finished by
-    Spark's ``percentile`` with the counts as frequencies; larger groups are
-    ranked across partitions.
+    A first pass counts coarse slices of values, which shows the slices that hold the
+    wanted ranks.  A second pass looks only at the values in those.
     """
     keys = list(keys)
-    bounded, large = split_by_group_size(counts, keys, one_task_rows)
-    probs = [p for p, _ in levels]
-    per = bounded.groupBy(*keys).agg(*[
-        F.percentile(F.when(F.col("axis") == a, F.col("v")), probs,
-                     F.when(F.col("axis") == a, F.col("c"))).alias(f"_{a}") for a in AXES])
-    out = per.select(*keys, *[F.get(F.col(f"_{a}"), i).alias(f"{a}_{suffix}")
-                              for i, (_, suffix) in enumerate(levels) for a in AXES])
-    if large is not None:
-        out = out.unionByName(_ranked_percentiles(large, keys, levels))
-    return out
-
-
-def _ranked_percentiles(counts: DataFrame, keys: list[str], levels: Sequence[tuple[float, str]]) -> DataFrame:
-    ranked = prefix_sums(counts, [*keys, "axis"], ["v"], {"c": "c"})
+    rows = counts.withColumns({"_group": F.struct(*keys, "axis"), "_slice": value_slice("v")})
+    whole = Window.partitionBy("_group")
+    slices = rows.groupBy("_group", "_slice").agg(F.sum("c").alias("_c")).withColumns({
+        "_before": F.sum("_c").over(whole.orderBy("_slice")) - F.col("_c"), "c_total": F.sum("_c").over(whole)})
+    hit = [(F.col("_before") <= at) & (at < F.col("_before") + F.col("_c")) for at in _target_positions(levels, F.col("c_total"))]
+    near = rows.join(slices.where(reduce(Column.__or__, hit)).drop("_c"), ["_group", "_slice"])
+    near = near.groupBy("_group", "_slice", "_before", "c_total", "v").agg(F.sum("c").alias("c"))
+    up_to = F.sum("c").over(Window.partitionBy("_group", "_slice").orderBy("v"))
+    ranked = near.select("_group.*", "v", "c", "c_total", (F.col("_before") + up_to - F.col("c")).alias("c_before"))
     start = F.col("c_before")
     stop = F.col("c_before") + F.col("c")
     n = F.col("c_total")
@@ -152,11 +130,7 @@ def approx_axis_percentiles(joined: DataFrame, keys: Sequence[str] = ("activity"
 def axis_profile(joined: DataFrame, keys: Sequence[str] = PROFILE_KEYS) -> DataFrame:
     """The 27-statistic profile: moments and exact percentiles joined per group."""
     keys = list(keys)
-    # The moments are small (one row per group) and also give each group's size,
-    # so they are materialised once instead of counting the readings again.
-    moments = materialize(axis_moments(joined, keys, with_count=True))
-    pct = axis_percentiles(joined, keys, sizes=moments.select(*keys, "_rows"))
-    both = join_null_safe(moments, pct, keys)
+    both = join_null_safe(axis_moments(joined, keys), axis_percentiles(joined, keys), keys)
     return both.select(*keys, *profile_columns())
 
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from motionlab.operators.ordinal import prefix_sums, with_group_ranks
+from motionlab.operators.ordinal import prefix_sums, tick_slice, value_slice, with_group_ranks
 from motionlab.operators.series import paired_from_tables
 from motionlab.session import read_table
 
@@ -23,7 +23,7 @@ DEFAULT_BREAK_TICKS = 1_000_000_000
 def tick_gaps(readings: DataFrame, keys: list[str] = GAP_KEYS) -> DataFrame:
     """Gap between each distinct tick and the next one of the same recording (keys), as ``gap``."""
     ticks = readings.select(*keys, "timestamp").distinct()
-    ranked = with_group_ranks(ticks, keys, ["timestamp"], "_r").drop("_r_count")
+    ranked = with_group_ranks(ticks, keys, ["timestamp"], tick_slice("timestamp"), "_r").drop("_r_count")
     nxt = ranked.select(*[F.col(k).alias(f"_n_{k}") for k in keys], (F.col("_r") - 1).alias("_prev"),
                         F.col("timestamp").alias("_next_ts"))
     cond = [F.col(k) == F.col(f"_n_{k}") for k in keys] + [F.col("_r") == F.col("_prev")]
@@ -38,7 +38,7 @@ def tick_gap_profile(readings: DataFrame, break_ticks: int = DEFAULT_BREAK_TICKS
                                         F.count_distinct("timestamp").alias("ticks"))
     gaps = tick_gaps(readings, keys)
     counts = gaps.groupBy(*keys, "gap").agg(F.count(F.lit(1)).alias("c"))
-    ranked = prefix_sums(counts, keys, ["gap"], {"c": "c"})
+    ranked = prefix_sums(counts, keys, ["gap"], {"c": "c"}, value_slice("gap"))
     n = F.col("c_total")
     h = F.lit(0.5) * (n - 1)
     lo = F.max(F.when((F.col("c_before") <= F.floor(h)) & (F.floor(h) < F.col("c_before") + F.col("c")),
@@ -66,7 +66,7 @@ def recording_sessions(readings: DataFrame, break_ticks: int = DEFAULT_BREAK_TIC
     mean ticks per sample step.
     """
     ticks = readings.groupBy(*keys, "timestamp").agg(F.count(F.lit(1)).alias("_rows"))
-    ranked = with_group_ranks(ticks, keys, ["timestamp"], "_r").drop("_r_count")
+    ranked = with_group_ranks(ticks, keys, ["timestamp"], tick_slice("timestamp"), "_r").drop("_r_count")
     prev = ranked.select(*[F.col(k).alias(f"_p_{k}") for k in keys], (F.col("_r") + 1).alias("_next"),
                          F.col("timestamp").alias("_prev_ts"))
     cond = [F.col(k) == F.col(f"_p_{k}") for k in keys] + [F.col("_r") == F.col("_next")]
@@ -74,7 +74,7 @@ def recording_sessions(readings: DataFrame, break_ticks: int = DEFAULT_BREAK_TIC
         *keys, "timestamp", "_rows",
         (F.col("timestamp") - F.col("_prev_ts") > F.lit(break_ticks)).cast("long").alias("_break"))
     flagged = flagged.fillna(0, subset=["_break"])
-    numbered = prefix_sums(flagged, keys, ["timestamp"], {"_break": "_break"})
+    numbered = prefix_sums(flagged, keys, ["timestamp"], {"_break": "_break"}, tick_slice("timestamp"))
     # A tick after a break opens the next session, so its own break counts.
     numbered = numbered.withColumn("session", F.col("_break_before") + F.col("_break"))
     out = numbered.groupBy(*keys, "session").agg(

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from motionlab.functions import logs as L
 from motionlab.operators.activities import READING_COLUMNS
 from motionlab.operators.explore import DEFAULT_PREVIEW_ROWS, DEFAULT_SUBJECT, axis_signs, slice_by_code
-from motionlab.operators.ordinal import number_rows
+from motionlab.operators.ordinal import number_values
 from motionlab.session import read_table
 
 TYPED_COLUMNS = ["subject_id", "sensor", "device", "record_subject", "activity_code",
@@ -151,8 +151,7 @@ def summarize_log_batch(records: DataFrame) -> DataFrame:
                 F.lit(1).alias("position"))
     parts = [n_files, n_records]
     for section, col in (("subject", "subject"), ("sensor", "sensor"), ("activity_code", "activity_code")):
-        values = facts.select(F.col(col).alias("key")).distinct()
-        numbered = number_rows(values, [F.col("key").asc()])
+        numbered = number_values(facts.select(F.col(col).alias("key")), "key")
         parts.append(numbered.select(F.lit(section).alias("section"), F.col("key").cast("string").alias("value"),
                                      F.lit(None).cast("bigint").alias("amount"), "position"))
     out = parts[0]

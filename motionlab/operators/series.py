@@ -14,14 +14,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from motionlab.functions.activity import EATING_KEYWORDS, name_matches
 from motionlab.operators.activities import join_activities
 from motionlab.operators.explore import DEFAULT_SEARCH_TEXT, DEFAULT_SUBJECT, slice_by_name
-from motionlab.operators.ordinal import ONE_TASK_ROWS, split_by_group_size
-from motionlab.session import join_null_safe, materialize, read_table
+from motionlab.operators.ordinal import tick_slice
+from motionlab.session import read_table
 
 ACCEL, GYRO = "accel", "gyro"
 CHANNELS = ["accel_x", "accel_y", "accel_z", "gyro_x", "gyro_y", "gyro_z"]
@@ -29,7 +29,6 @@ SERIES_KEYS = ["subject_id", "activity_code", "device"]
 PAIRED_COLUMNS = ["subject_id", "timestamp", "device", "eating", "activity_code", *CHANNELS]
 # Look-ahead and look-back depth used unless another is given.
 DEFAULT_WINDOW = 5
-_PIECE = "_piece"
 
 
 def pair_sensors(joined: DataFrame, keywords: Sequence[str] = EATING_KEYWORDS,
@@ -77,92 +76,33 @@ def pair_sensors_exact(joined: DataFrame, subject_id: int = DEFAULT_SUBJECT,
 
 
 def neighbour_channels(paired: DataFrame, offsets: Sequence[int], series_keys: Sequence[str] = SERIES_KEYS,
-                       order_col: str = "timestamp", channels: Sequence[str] = CHANNELS,
-                       one_task_rows: int = ONE_TASK_ROWS) -> DataFrame:
+                       order_col: str = "timestamp", channels: Sequence[str] = CHANNELS) -> DataFrame:
     """Add ``lead_{k}_{c}`` (offset +k) and ``lag_{k}_{c}`` (offset -k) columns.
 
     Offsets count rows, not time, so they cross gaps; a missing neighbour is null.
     Samples that share a tick (a code listed under two names) are ordered by
     their label and channels, so the order is total and repeatable.
 
-    A series of at most ``one_task_rows`` samples is shifted with one window
-    over the series; longer series go through ``_neighbours_across_pieces``.
+    A series is cut into slices of time, and most samples find their neighbours within
+    their slice.  Those near its ends look for them among such samples alone: the few first
+    and last ones of all slices, in order, hold every neighbour that lies across a cut.
     """
-    bounded, large = split_by_group_size(paired, series_keys, one_task_rows)
-    out = _neighbours_per_series(bounded, offsets, series_keys, order_col, channels)
-    if large is not None:
-        out = out.unionByName(_neighbours_across_pieces(large, offsets, series_keys, order_col, channels))
-    return out
-
-
-def _order_and_names(paired: DataFrame, offsets: Sequence[int], order_col: str, channels: Sequence[str]):
-    ties = [c for c in ("eating", *channels) if c in paired.columns]
-    orders = [F.col(order_col), *[F.col(c) for c in ties]]
+    orders = [F.col(c) for c in (order_col, "eating", *channels) if c in paired.columns]
     names = {(k, c): (f"lead_{k}_{c}" if k > 0 else f"lag_{-k}_{c}") for k in offsets for c in channels}
-    return orders, names
-
-
-def _neighbours_per_series(paired: DataFrame, offsets: Sequence[int], series_keys: Sequence[str],
-                           order_col: str, channels: Sequence[str]) -> DataFrame:
-    orders, names = _order_and_names(paired, offsets, order_col, channels)
-    w = Window.partitionBy(*series_keys).orderBy(*orders)
-    shifted = {n: (F.lead(c, k) if k > 0 else F.lag(c, -k)).over(w) for (k, c), n in names.items()}
-    return paired.withColumns(shifted).select(*paired.columns, *names.values())
-
-
-def _neighbours_across_pieces(paired: DataFrame, offsets: Sequence[int], series_keys: Sequence[str],
-                              order_col: str, channels: Sequence[str]) -> DataFrame:
-    """Neighbours of long series without holding a series in one task.
-
-    The rows are range-partitioned on (series, tick), so a long series is cut
-    into pieces over several partitions.  ``lead``/``lag`` run in a window per
-    piece, which is bounded by the partition size.  Only a row whose neighbour
-    lies in another piece needs more: such rows sit within ``K`` rows of a piece
-    edge of a series that spans partitions (``K`` the largest offset), at most
-    ``2K`` rows for each of at most two pieces per partition boundary.  Those
-    edge rows get their global rank in the series and are matched with each
-    other by rank; the small patch table is then broadcast back.
-    """
-    series_keys = list(series_keys)
-    orders, names = _order_and_names(paired, offsets, order_col, channels)
-    reach = max(abs(int(k)) for k in offsets)
-
-    ranged = paired.repartitionByRange(*[F.col(c) for c in series_keys], *orders)
-    tagged = ranged.withColumn(_PIECE, F.spark_partition_id())
-    piece_w = Window.partitionBy(_PIECE, *series_keys).orderBy(*orders)
-    local = tagged.withColumns({
-        **{n: (F.lead(c, k) if k > 0 else F.lag(c, -k)).over(piece_w) for (k, c), n in names.items()},
-        "_lr": F.row_number().over(piece_w) - 1,
-        "_pc": F.count(F.lit(1)).over(Window.partitionBy(_PIECE, *series_keys)),
-    })
-    local = materialize(local)
-
-    # Pieces of series that span partitions, with their offset in the series.
-    series_w = Window.partitionBy(*series_keys)
-    pieces = local.groupBy(_PIECE, *series_keys).agg(F.max("_pc").alias("_size"))
-    spans = (pieces.withColumn("_n", F.count(F.lit(1)).over(series_w)).where(F.col("_n") > 1)
-             .select(_PIECE, *series_keys, F.coalesce(
-                 F.sum("_size").over(series_w.orderBy(_PIECE).rowsBetween(Window.unboundedPreceding, -1)),
-                 F.lit(0)).alias("_off")))
-    # At most two spanning pieces per partition boundary: bounded by the partition count.
-    edges = (join_null_safe(local.select(_PIECE, *series_keys, "_lr", "_pc", *channels), F.broadcast(spans),
-                            [_PIECE, *series_keys])
-             .where((F.col("_lr") < reach) | (F.col("_lr") >= F.col("_pc") - reach))
-             .withColumn("_g", F.col("_off") + F.col("_lr")))
-    offer = (edges.select(*series_keys, "_g", *channels,
-                          F.explode(F.array(*[F.lit(int(k)) for k in offsets])).alias("_k"))
-             .withColumn("_target", F.col("_g") - F.col("_k")))
-    gathered = offer.groupBy(*series_keys, "_target").agg(
-        *[F.max(F.when(F.col("_k") == k, F.col(c))).alias(f"_fix_{n}") for (k, c), n in names.items()])
-    gathered = gathered.withColumnRenamed("_target", "_g")
-    patch = join_null_safe(edges.select(_PIECE, *series_keys, "_lr", "_g"), gathered, [*series_keys, "_g"]).drop("_g")
-
-    out = join_null_safe(local, F.broadcast(patch), [_PIECE, *series_keys, "_lr"], "left")
-    fixed = {}
-    for (k, c), n in names.items():
-        inside = (F.col("_lr") + k < F.col("_pc")) if k > 0 else (F.col("_lr") + k >= 0)
-        fixed[n] = F.when(inside, F.col(n)).otherwise(F.col(f"_fix_{n}"))
-    return out.withColumns(fixed).select(*paired.columns, *names.values())
+    behind, ahead = max([-k for k in offsets if k < 0], default=0), max([k for k in offsets if k > 0], default=0)
+
+    def shifted(window: WindowSpec) -> dict[str, Column]:
+        return {n: (F.lead(c, k) if k > 0 else F.lag(c, -k)).over(window) for (k, c), n in names.items()}
+
+    rows = paired.withColumn("_slice", tick_slice(order_col)).repartition(*series_keys, "_slice")
+    whole = Window.partitionBy(*series_keys, "_slice")
+    rows = rows.withColumns({"_first": F.row_number().over(whole.orderBy(*orders)), "_rows": F.count(F.lit(1)).over(whole)})
+    inside = (F.col("_first") > behind) & (F.col("_first") + ahead <= F.col("_rows"))
+    reach = max(behind, ahead)
+    edges = rows.where((F.col("_first") <= reach) | (F.col("_first") + reach > F.col("_rows")))
+    found = (rows.withColumns(shifted(whole.orderBy(*orders))).where(inside)
+             .union(edges.withColumns(shifted(Window.partitionBy(*series_keys).orderBy(*orders))).where(~inside)))
+    return found.select(*paired.columns, *names.values())
 
 
 def lead_features(paired: DataFrame, size: int = DEFAULT_WINDOW) -> DataFrame:

@@ -29,31 +29,15 @@ def test_scan_prunes_columns(spark, tables):
     assert "ReadSchema: struct<subject_id:int>" in text
 
 
-def test_profile_keeps_large_groups_out_of_one_task(spark, tables):
+def test_profile_holds_no_group_in_one_task(spark, tables):
     text = plan(profile.run_axis_profile(spark, tables))
     assert "PythonEval" not in text and "ArrowEval" not in text
-    assert "LeftAnti" not in text
-    joined = activities.join_activities(read_table(spark, tables, "sensor_readings"),
-                                        read_table(spark, tables, "activity_codes"))
-    mixed = plan(profile.axis_percentiles(joined, one_task_rows=200))
-    # Groups above the bound are removed before Spark's one-task percentile; they are ranked
-    # separately (that branch is materialised, so only the anti join shows in this plan).
-    assert "LeftAnti" in mixed
-
-
-def test_neighbours_do_not_window_whole_series(spark, tables, monkeypatch):
-    seen = []
-    real = series.materialize
-
-    def capture(df):
-        seen.append(plan(df))
-        return real(df)
-
-    monkeypatch.setattr(series, "materialize", capture)
-    paired = series.paired_from_tables(spark, tables)
-    series.neighbour_channels(paired, [1, 2], one_task_rows=100).collect()
-    shifted = [line for text in seen for line in text.splitlines()
-               if "Window" in line and ("lead(" in line or "lag(" in line)]
-    assert shifted
-    for line in shifted:
-        assert "_piece" in line, line
+    assert "percentile(" not in text and "_slice" in text
+
+
+def test_neighbours_window_whole_series_only_near_slice_ends(spark, tables):
+    df = series.neighbour_channels(series.paired_from_tables(spark, tables), [1, 2])
+    text = df._jdf.queryExecution().optimizedPlan().toString()
+    whole = [line for line in text.splitlines() if "Window [lead" in line and "_slice" not in line.split("], [")[-2]]
+    assert len(whole) == 1
+    assert "_first" in text[text.index(whole[0]):].splitlines()[1]
