@@ -164,14 +164,14 @@ def run_approx_axis_percentiles(spark: SparkSession, tables_dir: str) -> DataFra
                                                    read_table(spark, tables_dir, "activity_codes")))
 
 
-_MOMENT_SQL = """min(x) AS x_min, min(y) AS y_min, min(z) AS z_min,
+MOMENT_SQL = """min(x) AS x_min, min(y) AS y_min, min(z) AS z_min,
        avg(CAST(x AS DOUBLE)) AS x_avg, avg(CAST(y AS DOUBLE)) AS y_avg, avg(CAST(z AS DOUBLE)) AS z_avg,
        max(x) AS x_max, max(y) AS y_max, max(z) AS z_max"""
 
-_STD_SQL = """stddev_samp(CAST(x AS DOUBLE)) AS x_std, stddev_samp(CAST(y AS DOUBLE)) AS y_std,
+STD_SQL = """stddev_samp(CAST(x AS DOUBLE)) AS x_std, stddev_samp(CAST(y AS DOUBLE)) AS y_std,
        stddev_samp(CAST(z AS DOUBLE)) AS z_std"""
 
-_PCT_COLS = ",\n       ".join(
+PERCENTILE_SQL = ",\n       ".join(
     f"quantile_cont(CAST({a} AS DOUBLE), {p}) AS {a}_{s}" for p, s in PERCENTILES for a in AXES)
 
 
@@ -179,9 +179,9 @@ def axis_profile_sql(readings: str = "sensor_readings") -> str:
     """DuckDB statement of the axis profile over a readings relation."""
     return f"""
 SELECT subject_id, activity, device, sensor,
-       {_MOMENT_SQL},
-       {_PCT_COLS},
-       {_STD_SQL}
+       {MOMENT_SQL},
+       {PERCENTILE_SQL},
+       {STD_SQL}
 FROM (SELECT r.*, a.activity FROM {readings} r JOIN activity_codes a ON r.activity_code = a.code)
 GROUP BY subject_id, activity, device, sensor
 """
@@ -190,13 +190,13 @@ GROUP BY subject_id, activity, device, sensor
 _JOINED_SQL = "(SELECT r.*, a.activity FROM sensor_readings r JOIN activity_codes a ON r.activity_code = a.code)"
 
 AXIS_MOMENTS_SQL = f"""
-SELECT subject_id, activity, device, sensor, {_MOMENT_SQL}, {_STD_SQL}
+SELECT subject_id, activity, device, sensor, {MOMENT_SQL}, {STD_SQL}
 FROM {_JOINED_SQL} GROUP BY subject_id, activity, device, sensor
 """
 
 AXIS_PERCENTILES_SQL = f"""
 SELECT subject_id, activity, device, sensor,
-       {_PCT_COLS}
+       {PERCENTILE_SQL}
 FROM {_JOINED_SQL} GROUP BY subject_id, activity, device, sensor
 """
 

@@ -8,16 +8,24 @@ devices before any split.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections import Counter, deque
+from collections.abc import Iterator, Sequence
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from motionlab.operators.activities import join_activities
 from motionlab.operators.ordinal import prefix_sums, tick_slice, value_slice, with_group_ranks
-from motionlab.operators.series import paired_from_tables
-from motionlab.session import read_table
+from motionlab.operators.profile import AXES, MOMENT_SQL, PERCENTILE_SQL, STD_SQL, axis_profile, profile_columns
+from motionlab.operators.series import ACCEL, GYRO, SERIES_KEYS, paired_from_tables
+from motionlab.session import join_null_safe, read_table, save
 
 GAP_KEYS = ["subject_id", "activity_code", "device", "sensor"]
 # A gap longer than this many ticks (one second of nanosecond ticks) counts as a break in the recording.
 DEFAULT_BREAK_TICKS = 1_000_000_000
+# The last is half a usual sampling step.
+TOLERANCES = (1_000, 10_000, 25_000_000)
 
 
 def tick_gaps(readings: DataFrame, keys: list[str] = GAP_KEYS) -> DataFrame:
@@ -85,6 +93,82 @@ def recording_sessions(readings: DataFrame, break_ticks: int = DEFAULT_BREAK_TIC
                       F.col("rows").cast("bigint"), F.col("ticks").cast("bigint"), step.alias("mean_step"))
 
 
+def with_session_start(rows: DataFrame, keys: list[str], break_ticks: int | Column = DEFAULT_BREAK_TICKS) -> DataFrame:
+    """Add ``first_tick``, where the session of each row began: after a gap of more than ``break_ticks``.
+
+    Rows are compared with the one before within slices of time.  What a slice cannot
+    know, the last start before it, comes from a table with one row a slice.
+    """
+    tick = F.col("timestamp")
+    # One struct compares nulls as equal and keeps the join on the partitioning of the windows.
+    sliced = rows.withColumns({"_series": F.struct(*keys), "_slice": tick_slice("timestamp"), "_break": F.lit(break_ticks)})
+    within = Window.partitionBy("_series", "_slice").orderBy("timestamp")
+    starts = sliced.repartition("_series", "_slice").withColumn("_start", F.when(tick - F.lag("timestamp").over(within) > F.col("_break"), tick))
+    slices = starts.groupBy("_series", "_slice").agg(*[f(c).alias(n) for n, f, c in (
+        ("_min", F.min, "timestamp"), ("_max", F.max, "timestamp"), ("_last", F.max, "_start"), ("_gap", F.max, "_break"))])
+    across = Window.partitionBy("_series").orderBy("_slice")
+    gap = F.col("_min") - F.lag("_max").over(across)
+    slices = slices.withColumn("_opens", F.when(gap.isNull() | (gap > F.col("_gap")), F.col("_min")))
+    before = F.last(F.coalesce("_last", "_opens"), ignorenulls=True).over(across.rowsBetween(Window.unboundedPreceding, -1))
+    slices = slices.select("_series", "_slice", F.coalesce("_opens", before).alias("_carried"))
+    seen = starts.withColumn("_seen", F.max("_start").over(within)).join(slices, ["_series", "_slice"])
+    return seen.select(*rows.columns, F.coalesce("_seen", "_carried").alias("first_tick"))
+
+
+def session_axis_profile(joined: DataFrame, break_ticks: int = DEFAULT_BREAK_TICKS) -> DataFrame:
+    """The axis profile of every recording session, so that long and short sessions each speak for themselves."""
+    series = ["subject_id", "activity_code", "activity", "device", "sensor"]
+    keys = [*series, "first_tick"]
+    sessions = save(with_session_start(joined.select(*series, "timestamp", *AXES), series, break_ticks), "sessions")
+    sizes = sessions.groupBy(*keys).agg(F.max("timestamp").alias("last_tick"), F.count(F.lit(1)).alias("rows"))
+    return join_null_safe(sizes, axis_profile(sessions, keys), keys).select(*keys, "last_tick", "rows", *profile_columns())
+
+
+def _match_ticks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pairs of the two sensors' ticks, in one pass over ticks sorted by series, tolerance and time.
+
+    Each tick takes the earliest waiting tick of the other sensor; since all may wait
+    equally long, no other choice gives more pairs.
+    """
+    current, waiting, kind = None, deque(), None
+    for batch in batches:
+        pairs: Counter = Counter()
+        for *series, tolerance, _, tick, sensor in zip(*(c.to_pylist() for c in batch.columns)):
+            own = (*series, tolerance)
+            if own != current:
+                current, waiting = own, deque()
+            while waiting and tick - waiting[0] > tolerance:
+                waiting.popleft()
+            if waiting and sensor != kind:
+                waiting.popleft()
+                pairs[own] += 1
+            else:
+                waiting.append(tick)
+                kind = sensor
+        columns = [*zip(*((*own, n) for own, n in pairs.items()))] or [()] * 5
+        types = [pa.int32(), pa.string(), pa.string(), pa.int64(), pa.int64()]
+        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names=[*SERIES_KEYS, "tolerance", "pairs"])
+
+
+def pairing_tolerance(readings: DataFrame, tolerances: Sequence[int] = TOLERANCES) -> DataFrame:
+    """How many more ticks pair when the two sensors may lie up to each of ``tolerances`` ticks apart.
+
+    Ticks that both sensors have stay pairs.  Of the others the largest possible number is
+    matched, each tick once.  Ticks further apart than the tolerance never meet, so a
+    recording is cut there and its stretches are matched apart.
+    """
+    ticks = readings.groupBy(*SERIES_KEYS, "timestamp").agg(*[F.max(F.col("sensor") == s).alias(s) for s in (ACCEL, GYRO)])
+    every = F.explode(F.array(*[F.lit(k).cast("long") for k in tolerances])).alias("tolerance")
+    alone = ticks.where(F.col(ACCEL) != F.col(GYRO)).select(*SERIES_KEYS, every, "timestamp", ACCEL)
+    keys = [*SERIES_KEYS, "tolerance", "first_tick"]
+    stretches = with_session_start(alone, keys[:-1], F.col("tolerance")).select(*keys, "timestamp", ACCEL)
+    ordered = stretches.repartition(*keys).sortWithinPartitions(*keys, "timestamp")
+    extra = ordered.mapInArrow(_match_ticks, "subject_id int, activity_code string, device string, tolerance long, pairs long")
+    extra = extra.groupBy(*keys[:-1]).agg(F.sum("pairs").alias("extra_paired"))
+    paired = ticks.groupBy(*SERIES_KEYS).agg(F.count_if(F.col(ACCEL) & F.col(GYRO)).alias("paired")).select(*SERIES_KEYS, every, "paired")
+    return join_null_safe(paired, extra, keys[:-1], "left").fillna(0, subset=["extra_paired"])
+
+
 def class_balance(paired: DataFrame) -> DataFrame:
     """Paired samples per subject and device with the number and share labelled eating."""
     out = paired.groupBy("subject_id", "device").agg(F.count(F.lit(1)).alias("samples"),
@@ -103,6 +187,17 @@ def run_recording_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return recording_sessions(read_table(spark, tables_dir, "sensor_readings"))
 
 
+def run_session_axis_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Axis profile of every recording session in the readings table."""
+    return session_axis_profile(join_activities(read_table(spark, tables_dir, "sensor_readings"),
+                                                read_table(spark, tables_dir, "activity_codes")))
+
+
+def run_pairing_tolerance_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Further pairs of ticks in the readings table for each tolerance."""
+    return pairing_tolerance(read_table(spark, tables_dir, "sensor_readings"))
+
+
 def run_class_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Eating share of the paired samples per subject and device."""
     return class_balance(paired_from_tables(spark, tables_dir))
@@ -148,3 +243,13 @@ SELECT subject_id, activity_code, device, sensor, CAST(session AS INTEGER) AS se
        CASE WHEN count(*) > 1 THEN (max(timestamp) - min(timestamp)) / (count(*) - 1) END AS mean_step
 FROM s GROUP BY subject_id, activity_code, device, sensor, session
 """
+
+SESSION_AXIS_PROFILE_SQL = f"""
+WITH j AS (SELECT r.*, a.activity FROM sensor_readings r JOIN activity_codes a ON r.activity_code = a.code),
+b AS (SELECT *, CASE WHEN timestamp - lag(timestamp) OVER w <= {DEFAULT_BREAK_TICKS} THEN 0 ELSE 1 END AS opens
+      FROM j WINDOW w AS (PARTITION BY subject_id, activity_code, activity, device, sensor ORDER BY timestamp)),
+s AS (SELECT *, sum(opens) OVER (PARTITION BY subject_id, activity_code, activity, device, sensor ORDER BY timestamp) AS k FROM b)
+SELECT subject_id, activity_code, activity, device, sensor, min(timestamp) AS first_tick, max(timestamp) AS last_tick, count(*) AS rows,
+       {MOMENT_SQL}, {PERCENTILE_SQL}, {STD_SQL}
+FROM s GROUP BY subject_id, activity_code, activity, device, sensor, k
+"""
