@@ -26,7 +26,7 @@ from motionlab.session import read_table
 ACCEL, GYRO = "accel", "gyro"
 CHANNELS = ["accel_x", "accel_y", "accel_z", "gyro_x", "gyro_y", "gyro_z"]
 SERIES_KEYS = ["subject_id", "activity_code", "device"]
-PAIRED_COLUMNS = ["subject_id", "timestamp", "device", "eating", "activity_code", *CHANNELS]
+
 # Look-ahead and look-back depth used unless another is given.
 DEFAULT_WINDOW = 5
 
@@ -42,14 +42,18 @@ def pair_sensors(joined: DataFrame, keywords: Sequence[str] = EATING_KEYWORDS,
     """
     xyz = F.struct("x", "y", "z")
     grouped = joined.groupBy("subject_id", "activity_code", "activity", "device", "timestamp").agg(
-        F.min(F.when(F.col("sensor") == first_sensor, xyz)).alias("_a"),
-        F.min(F.when(F.col("sensor") == second_sensor, xyz)).alias("_g"))
-    paired = grouped.where(F.col("_a").isNotNull() & F.col("_g").isNotNull())
-    return paired.select(
+        F.min(F.when(F.col("sensor") == first_sensor, xyz)).alias(ACCEL),
+        F.min(F.when(F.col("sensor") == second_sensor, xyz)).alias(GYRO))
+    return paired_ticks(grouped, keywords)
+
+
+def paired_ticks(ticks: DataFrame, keywords: Sequence[str] = EATING_KEYWORDS) -> DataFrame:
+    """Ticks with a reading (x, y, z) of both sensors, as labelled six-channel rows."""
+    return ticks.where(F.col(ACCEL).isNotNull() & F.col(GYRO).isNotNull()).select(
         "subject_id", "timestamp", "device",
         name_matches("activity", keywords).cast("int").alias("eating"), "activity_code",
-        *[F.col(f"_a.{a}").alias(f"accel_{a}") for a in ("x", "y", "z")],
-        *[F.col(f"_g.{a}").alias(f"gyro_{a}") for a in ("x", "y", "z")])
+        *[F.col(f"{ACCEL}.{a}").alias(f"accel_{a}") for a in ("x", "y", "z")],
+        *[F.col(f"{GYRO}.{a}").alias(f"gyro_{a}") for a in ("x", "y", "z")])
 
 
 def pair_sensors_exact(joined: DataFrame, subject_id: int = DEFAULT_SUBJECT,

@@ -1,28 +1,27 @@
 """Continuous sensor pairing that accepts late rows.
 
-Pairs are a streaming aggregation over (subject, code, activity, device, tick)
-kept in the state store without a watermark, so a reading that arrives late,
-or after its partner, still updates its tick.  Each micro-batch writes the
-ticks it changed to a folder named by the batch id (a re-run batch overwrites
-its own folder), and the current pairs are the latest version of every tick.
+Each micro-batch reduces its readings to the smallest one of each sensor and tick.  These are
+merged with earlier ones (see ``partials``), so a reading that arrives late, or after its
+partner, still joins its tick, and no streaming state grows with the recording.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from motionlab.functions.activity import EATING_KEYWORDS
 from motionlab.operators.activities import join_activities
-from motionlab.operators.series import PAIR_SENSORS_SQL, PAIRED_COLUMNS, pair_sensors
+from motionlab.operators.series import ACCEL, GYRO, PAIR_SENSORS_SQL, paired_ticks
 from motionlab.session import read_table, work_path
+from motionlab.streaming.partials import MERGE_EVERY, Partials
 
 READING_SCHEMA = ("subject_id int, sensor string, device string, activity_code string, "
                   "timestamp bigint, x float, y float, z float")
-TICK_KEY = ["subject_id", "activity_code", "device", "timestamp"]
+TICK_KEY = ["subject_id", "activity_code", "activity", "device", "timestamp"]
 
 
 def reading_stream(spark: SparkSession, folder: str, pattern: str | None = None,
@@ -36,26 +35,25 @@ def reading_stream(spark: SparkSession, folder: str, pattern: str | None = None,
     return reader.parquet(folder)
 
 
-def start_pairing(readings: DataFrame, activities: DataFrame, out_path: str, checkpoint_path: str,
-                  keywords: Sequence[str] = EATING_KEYWORDS, available_now: bool = True) -> StreamingQuery:
-    """Run ``pair_sensors`` continuously; changed pairs go to ``out_path/batch=<id>``."""
-    paired = pair_sensors(join_activities(readings, activities), keywords)
+def _merge_ticks(ticks: DataFrame) -> DataFrame:
+    return ticks.groupBy(*TICK_KEY).agg(*[F.min(s).alias(s) for s in (ACCEL, GYRO)])
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn("batch", F.lit(batch_id).cast("bigint"))
-         .write.mode("overwrite").parquet(f"{out_path}/batch={batch_id}"))
 
-    writer = (paired.writeStream.outputMode("update").foreachBatch(write_batch)
+def start_pairing(readings: DataFrame, activities: DataFrame, out_path: str, checkpoint_path: str,
+                  available_now: bool = True, merge_every: int = MERGE_EVERY) -> StreamingQuery:
+    """Keep each sensor's reading of every tick so far under ``out_path``."""
+    joined = join_activities(readings, activities)
+    state = Partials(readings.sparkSession, out_path, _merge_ticks, merge_every)
+    sensors = [F.when(F.col("sensor") == s, F.struct("x", "y", "z")).alias(s) for s in (ACCEL, GYRO)]
+    writer = (joined.writeStream.foreachBatch(lambda batch, number: state.add(_merge_ticks(batch.select(*TICK_KEY, *sensors)), number))
               .option("checkpointLocation", checkpoint_path))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 
 
-def current_pairs(spark: SparkSession, out_path: str) -> DataFrame:
-    """The latest version of every paired tick written by ``start_pairing``."""
-    versions = spark.read.parquet(out_path)
-    latest = versions.withColumn("_last", F.max("batch").over(Window.partitionBy(*TICK_KEY)))
-    return latest.where(F.col("batch") == F.col("_last")).select(*PAIRED_COLUMNS)
+def current_pairs(spark: SparkSession, out_path: str, keywords: Sequence[str] = EATING_KEYWORDS) -> DataFrame:
+    """Every tick that both sensors have reached so far, as ``pair_sensors`` gives it."""
+    return paired_ticks(Partials(spark, out_path, _merge_ticks).current(), keywords)
 
 
 def run_stream_pair_sensors(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,12 +1,8 @@
 """Axis profile maintained over readings that arrive as a stream.
 
-Each micro-batch reduces its readings to mergeable partial state per group:
-count, sum, minimum, maximum and the sum of squared deviations for the
-moments, and value counts for the exact percentiles.  The partials are written
-to folders named by batch id (a replayed batch overwrites its own folder) and
-the checkpoint tracks the source offsets, so the job resumes after a stop.  The
-current profile merges all partials: moments by the parallel variance formula,
-percentiles by ranking the summed value counts exactly as the batch profile does.
+Each micro-batch reduces its readings to value counts per group, from which every
+statistic of the profile follows exactly.  Counts are added up as batches are merged
+(see ``partials``), so the state grows with the distinct values, not with the batches.
 """
 
 from __future__ import annotations
@@ -19,60 +15,36 @@ from motionlab.operators.activities import join_activities
 from motionlab.operators.profile import AXES, AXIS_PROFILE_SQL, PROFILE_KEYS, percentiles_from_counts, profile_columns, value_counts
 from motionlab.session import join_null_safe, read_table, work_path
 from motionlab.streaming.pairing import reading_stream
+from motionlab.streaming.partials import MERGE_EVERY, Partials
 
 
-def _partial_moments(joined: DataFrame) -> DataFrame:
-    aggs = [F.count(F.lit(1)).alias("n")]
-    for a in AXES:
-        v = F.col(a).cast("double")
-        aggs += [F.min(a).alias(f"{a}_min"), F.max(a).alias(f"{a}_max"), F.sum(v).alias(f"{a}_sum"),
-                 (F.var_pop(v) * F.count(F.lit(1))).alias(f"{a}_m2")]
-    return joined.groupBy(*PROFILE_KEYS).agg(*aggs)
+def _add_counts(counts: DataFrame) -> DataFrame:
+    return counts.groupBy(*PROFILE_KEYS, "axis", "v").agg(F.sum("c").alias("c"))
 
 
 def start_profile(readings: DataFrame, activities: DataFrame, state_path: str, checkpoint_path: str,
-                  available_now: bool = True) -> StreamingQuery:
-    """Write each micro-batch's partial moments and value counts under ``state_path``."""
+                  available_now: bool = True, merge_every: int = MERGE_EVERY) -> StreamingQuery:
+    """Keep the value counts of all readings so far under ``state_path``."""
     joined = join_activities(readings, activities)
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            (_partial_moments(batch).withColumn("batch", F.lit(batch_id).cast("bigint"))
-             .write.mode("overwrite").parquet(f"{state_path}/moments/batch={batch_id}"))
-            (value_counts(batch).withColumn("batch", F.lit(batch_id).cast("bigint"))
-             .write.mode("overwrite").parquet(f"{state_path}/counts/batch={batch_id}"))
-        finally:
-            batch.unpersist()
-
-    writer = joined.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint_path)
+    state = Partials(readings.sparkSession, state_path, _add_counts, merge_every)
+    writer = (joined.writeStream.foreachBatch(lambda batch, number: state.add(value_counts(batch), number))
+              .option("checkpointLocation", checkpoint_path))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
 
 
 def current_profile(spark: SparkSession, state_path: str) -> DataFrame:
-    """Merge the partial state into the 27-statistic profile."""
+    """The 27-statistic profile of all readings so far."""
     keys = list(PROFILE_KEYS)
-    parts = spark.read.parquet(f"{state_path}/moments")
-    merged = parts.groupBy(*keys).agg(
-        F.sum("n").alias("n"),
-        *[F.min(f"{a}_min").alias(f"{a}_min") for a in AXES],
-        *[F.max(f"{a}_max").alias(f"{a}_max") for a in AXES],
-        *[F.sum(f"{a}_sum").alias(f"{a}_sum") for a in AXES])
-    merged = merged.withColumns({f"{a}_avg": F.col(f"{a}_sum") / F.col("n") for a in AXES})
-    # Parallel variance: M2 = sum of batch M2 + sum of n_b (mean_b - mean)^2.
-    spread = join_null_safe(parts, merged.select(*keys, *[F.col(f"{a}_avg").alias(f"_{a}_mean") for a in AXES]),
-                            keys)
-    m2 = spread.groupBy(*keys).agg(*[
-        F.sum(F.col(f"{a}_m2") + F.col("n") * F.pow(F.col(f"{a}_sum") / F.col("n") - F.col(f"_{a}_mean"), 2))
-        .alias(f"{a}_m2") for a in AXES])
-    moments = join_null_safe(merged, m2, keys).select(
-        *keys, *[F.col(f"{a}_{s}") for s in ("min", "avg", "max") for a in AXES],
-        *[F.when(F.col("n") > 1, F.sqrt(F.col(f"{a}_m2") / (F.col("n") - 1))).alias(f"{a}_std") for a in AXES])
-    counts = (spark.read.parquet(f"{state_path}/counts")
-              .groupBy(*keys, "axis", "v").agg(F.sum("c").alias("c")))
-    pct = percentiles_from_counts(counts, keys)
-    return join_null_safe(moments, pct, keys).select(*keys, *profile_columns())
+    counts = Partials(spark, state_path, _add_counts).current()
+    sums = counts.groupBy(*keys, "axis").agg(
+        F.sum("c").alias("n"), F.min("v").alias("min"), F.max("v").alias("max"), (F.sum(F.col("v") * F.col("c")) / F.sum("c")).alias("avg"))
+    squares = join_null_safe(counts, sums.select(*keys, "axis", "avg"), [*keys, "axis"]).groupBy(*keys, "axis").agg(
+        F.sum(F.col("c") * F.pow(F.col("v") - F.col("avg"), 2)).alias("m2"))
+    stats = join_null_safe(sums, squares, [*keys, "axis"]).withColumn("std", F.when(F.col("n") > 1, F.sqrt(F.col("m2") / (F.col("n") - 1))))
+    moments = stats.groupBy(*keys).agg(*[F.max(F.when(F.col("axis") == a, F.col(s).cast("float" if s in ("min", "max") else "double"))).alias(f"{a}_{s}")
+                                         for s in ("min", "avg", "max", "std") for a in AXES])
+    return join_null_safe(moments, percentiles_from_counts(counts, keys), keys).select(*keys, *profile_columns())
 
 
 def run_stream_axis_profile(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from collections import Counter
 import pyarrow.dataset as ds
 from pyspark.sql import functions as F
 
-from motionlab.operators import records
+from motionlab.operators import profile, records, series
 from motionlab.plans import ingest, training
 from motionlab.session import read_table
 from motionlab.sources import examples as ex_src
@@ -16,7 +16,7 @@ from motionlab.sources import logs
 from motionlab.streaming import ingest as stream_ingest
 from motionlab.streaming import pairing as stream_pairing
 from motionlab.streaming import profile as stream_profile
-from motionlab.operators import profile, series
+from motionlab.streaming.partials import Partials
 from tests.compare import norm, same_rows
 
 
@@ -111,11 +111,12 @@ def test_stream_pairs_and_profile_match_batch(spark, tables, scratch):
             if name.endswith(".parquet"):
                 os.link(os.path.join(path, name), os.path.join(incoming, f"b{i}-{name}"))
         qp = stream_pairing.start_pairing(stream_pairing.reading_stream(spark, incoming, max_files_per_trigger=1),
-                                          acts, f"{scratch}/pairs", f"{scratch}/ckpt-pairs")
+                                          acts, f"{scratch}/pairs", f"{scratch}/ckpt-pairs", merge_every=2)
         qp.awaitTermination()
         qs = stream_profile.start_profile(stream_pairing.reading_stream(spark, incoming, max_files_per_trigger=1),
-                                          acts, f"{scratch}/state", f"{scratch}/ckpt-profile")
+                                          acts, f"{scratch}/state", f"{scratch}/ckpt-profile", merge_every=2)
         qs.awaitTermination()
+    assert any(name.startswith("merged-") for name in os.listdir(f"{scratch}/pairs"))
     batch_pairs = series.pair_sensors(profile.join_activities(readings, acts))
     ok, why = same_rows([tuple(norm(v) for v in r) for r in stream_pairing.current_pairs(spark, f"{scratch}/pairs").collect()],
                         [tuple(norm(v) for v in r) for r in batch_pairs.collect()])
@@ -137,3 +138,15 @@ def test_prepared_examples_split_is_complete_and_repeatable(spark, tables, scrat
     n = sum(rows_a.values())
     valid = sum(c for (s, _, _), c in rows_a.items() if s == "valid")
     assert abs(valid / n - 0.2) <= 4 * (0.16 / n) ** 0.5
+
+
+def test_partials_survive_a_repeated_batch(spark, scratch):
+    """Made-up counts: merged every third batch, with one batch written twice after its merge, as after a stop."""
+    def add(df):
+        return df.groupBy("k").agg(F.sum("n").alias("n"))
+
+    state = Partials(spark, f"{scratch}/state", add, every=3)
+    for batch in (0, 1, 2, 2, 3, 4, 5, 5, 6):
+        state.add(spark.createDataFrame([("a", 1), (f"b{batch}", 10)], "k string, n long"), batch)
+    assert {r.k: r.n for r in state.current().collect()} == {"a": 7, **{f"b{k}": 10 for k in range(7)}}
+    assert not os.path.exists(f"{scratch}/state/batch-0") and os.path.exists(f"{scratch}/state/merged-5")
