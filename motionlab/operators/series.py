@@ -102,7 +102,8 @@ def neighbour_channels(paired: DataFrame, offsets: Sequence[int], series_keys: S
     whole = Window.partitionBy(*series_keys, "_slice")
     rows = rows.withColumns({"_first": F.row_number().over(whole.orderBy(*orders)), "_rows": F.count(F.lit(1)).over(whole)})
     inside = (F.col("_first") > behind) & (F.col("_first") + ahead <= F.col("_rows"))
-    reach = max(behind, ahead)
+    # A sample near a cut looks both ways, so its neighbours within the slice belong here too.
+    reach = behind + ahead
     edges = rows.where((F.col("_first") <= reach) | (F.col("_first") + reach > F.col("_rows")))
     found = (rows.withColumns(shifted(whole.orderBy(*orders))).where(inside)
              .union(edges.withColumns(shifted(Window.partitionBy(*series_keys).orderBy(*orders))).where(~inside)))

@@ -37,7 +37,7 @@ def test_neighbours_across_partitions(spark, partitions):
     rows = []
     # One long series (a hot subject), a few short ones, and gaps in the ticks.
     for t in range(400):
-        rows.append((1600, 10_000_000_000 * t + rnd.randint(0, 5), "phone", 1, "A",
+        rows.append((1600, 2_000_000_000 * t + rnd.randint(0, 5), "phone", 1, "A",
                      *[float(rnd.randint(-50, 50)) for _ in range(6)]))
     for s in range(1601, 1611):
         for t in range(rnd.randint(1, 9)):
@@ -48,7 +48,7 @@ def test_neighbours_across_partitions(spark, partitions):
     spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
-        # The long series spans many time slices of about six samples; each short one lies in one slice.
+        # The long series spans many time slices of 32 samples; each short one lies in one slice.
         got = series.neighbour_channels(df, offsets).collect()
     finally:
         for k, v in old.items():
