@@ -15,11 +15,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from motionlab.llm.tokens import encoder, vocabulary
+from motionlab.llm.tokens import encoder, largest_id, vocabulary
 from motionlab.session import read_table
 
 WINDOW = 4096
 BLOCK_TOKENS = 8_000_000
+# Classes of lengths within a window.
+CLASSES = 64
 # (document in the block, start in the document, length, sequence, offset in the sequence)
 Piece = tuple[int, int, int, int, int]
 
@@ -37,74 +39,86 @@ def nonnegative_weights(a: np.ndarray, b: np.ndarray, rounds: int = 300) -> np.n
     return x
 
 
-def _combinations(counts: np.ndarray, window: int, most: int = 512) -> list[tuple[int, ...]]:
-    """Two and three lengths that fill a window exactly, the most frequent lengths first."""
-    found = {}
-    lengths = np.flatnonzero(counts)
-    for a in lengths[np.argsort(-counts[lengths], kind="stable")]:
-        if 2 * a <= window and counts[window - a]:
-            found[tuple(sorted((int(a), int(window - a))))] = None
-        rest = window - a - lengths
-        for b in lengths[(rest > 0)][counts[rest[rest > 0]] > 0][:4]:
-            found[tuple(sorted((int(a), int(b), int(window - a - b))))] = None
-        if len(found) >= most:
-            break
-    return list(found)[:most]
+def _combinations(classes: np.ndarray, full: int) -> list[dict[int, int]]:
+    """How often to take one or two of the length ``classes`` so that they fill ``full`` exactly."""
+    found = [{int(a): full // int(a)} for a in classes if full % a == 0]
+    for k, a in enumerate(classes):
+        for times in range(1, full // a + 1):
+            rest = full - times * a
+            others = classes[k + 1 :]
+            found += [{int(a): times, int(b): int(rest // b)} for b in others[(others <= rest) & (rest % others == 0)] if rest]
+    return found
+
+
+def _repeats(counts: np.ndarray, combinations: list[dict[int, int]]) -> np.ndarray:
+    """How often to use each combination, by least squares on the histogram of length classes, rounded down."""
+    matrix = np.zeros((len(counts), len(combinations)))
+    for k, combination in enumerate(combinations):
+        matrix[list(combination), k] = list(combination.values())
+    # Classes count by the room they take, so that the many short ones do not decide alone.
+    scale = np.arange(len(counts))
+    weights = nonnegative_weights(matrix * scale[:, None], counts * scale)
+    return np.floor(weights + 1e-6).astype(int)
 
 
 def pack_by_combinations(lengths: list[int], window: int = WINDOW) -> list[Piece]:
     """Place all tokens of documents of the given lengths; each token lies in exactly one piece.
 
-    Whole windows of long documents come first.  For the remainders, shallow
-    combinations of lengths that fill a window are enumerated, non-negative least
-    squares on the histogram of lengths says how often to repeat each, and the
-    rounded-down counts are laid out without a cut.  What is left is packed
-    greedily, longest first, cut where a window is full.  The last tokens form
-    sequences of power-of-two lengths, so that no sequence needs padding.
+    Whole windows of long documents come first.  The remainders fall into classes of
+    similar length.  Shallow combinations of classes that fill a window are enumerated,
+    non-negative least squares on the histogram of classes says how often to repeat
+    each, and the rounded-down counts are laid out without a cut.  What is left is
+    packed greedily, longest first: it fills the gaps that lengths below their class's
+    bound leave, then windows of its own, cut where a window is full.  The last tokens
+    form sequences of power-of-two lengths, so that no sequence needs padding.
     """
     pieces: list[Piece] = []
-    waiting: dict[int, list[tuple[int, int]]] = {}
+    step = max(1, window // CLASSES)
+    waiting: list[list[tuple[int, int, int]]] = [[] for _ in range(window // step + 2)]
     sequence = 0
     for doc, length in enumerate(lengths):
         for start in range(0, length - window + 1, window):
             pieces.append((doc, start, window, sequence, 0))
             sequence += 1
         if length % window:
-            waiting.setdefault(length % window, []).append((doc, length - length % window))
-    counts = np.zeros(window + 1)
-    for length, group in waiting.items():
-        counts[length] = len(group)
-    combinations = _combinations(counts, window)
-    if combinations:
-        rows = {length: k for k, length in enumerate(sorted({x for c in combinations for x in c}))}
-        matrix = np.zeros((len(rows), len(combinations)))
-        for k, combination in enumerate(combinations):
-            for length in combination:
-                matrix[rows[length], k] += 1
-        weights = nonnegative_weights(matrix, counts[list(rows)])
-        for k in np.argsort(-weights, kind="stable"):
-            for _ in range(int(weights[k] + 0.5)):
-                need = combinations[k]
-                if any(len(waiting.get(x, ())) < need.count(x) for x in need):
-                    break
-                offset = 0
-                for length in need:
-                    doc, start = waiting[length].pop()
-                    pieces.append((doc, start, length, sequence, offset))
-                    offset += length
-                sequence += 1
-    rest = [(doc, start, length) for length in sorted(waiting, reverse=True) for doc, start in waiting[length]]
-    left = sum(length for *_, length in rest)
-    room, offset = 0, 0
-    for doc, start, length in rest:
+            waiting[-(-(length % window) // step)].append((length % window, doc, length - length % window))
+    for group in waiting:
+        group.sort()
+    counts = np.array([len(group) for group in waiting])
+    left = sum(length for group in waiting for length, *_ in group)
+    gaps: list[tuple[int, int, int]] = []
+    missing = 0
+    combinations = _combinations(np.flatnonzero(counts), window // step)
+    repeats = _repeats(counts, combinations) if combinations else []
+    for k in np.argsort(-np.asarray(repeats), kind="stable"):
+        for _ in range(repeats[k]):
+            if any(len(waiting[c]) < n for c, n in combinations[k].items()):
+                break
+            chosen = [waiting[c][-1 - i] for c, n in combinations[k].items() for i in range(n)]
+            used = sum(length for length, *_ in chosen)
+            if missing + window - used > left - used:
+                break  # nothing would be left to fill the gap
+            offset = 0
+            for length, doc, start in chosen:
+                pieces.append((doc, start, length, sequence, offset))
+                offset += length
+            for c, n in combinations[k].items():
+                del waiting[c][-n:]
+            if used < window:
+                gaps.append((window - used, used, sequence))
+            missing, left, sequence = missing + window - used, left - used, sequence + 1
+    gaps.reverse()
+    room, offset, at = 0, 0, sequence
+    for length, doc, start in (x for group in reversed(waiting) for x in reversed(group)):
         while length:
-            if not room:
-                room = window if left >= window else 1 << (left.bit_length() - 1)
-                offset = 0
+            if not room and gaps:
+                room, offset, at = gaps.pop()
+            elif not room:
+                room, offset, at = window if left >= window else 1 << (left.bit_length() - 1), 0, sequence
+                sequence += 1
             take = min(room, length)
-            pieces.append((doc, start, take, sequence, offset))
+            pieces.append((doc, start, take, at, offset))
             start, length, offset, room, left = start + take, length - take, offset + take, room - take, left - take
-            sequence += not room
     return pieces
 
 
@@ -219,8 +233,11 @@ def packed_matrices(docs: DataFrame, tokenizer: str | None = None, window: int =
     ``position_ids`` (16-bit, from 0 again at every segment); and for each segment
     ``doc_ids`` and ``doc_starts``, its first token's place in the document, by which
     split documents are put together again.  Nulls, repeats and empty tables behave
-    as in ``packed_pieces``.
+    as in ``packed_pieces``.  A vocabulary whose ids do not fit 16 bits is refused.
     """
+    vocabulary_json = vocabulary(tokenizer)
+    if largest_id(vocabulary_json) >= 1 << 16:
+        raise ValueError("token ids of this vocabulary do not fit 16 bits")
 
     def emit(ids: list, tokens: list, first: int) -> Iterator[pa.RecordBatch]:
         rows: dict[int, list[Piece]] = {}
@@ -241,7 +258,13 @@ def packed_matrices(docs: DataFrame, tokenizer: str | None = None, window: int =
             yield pa.RecordBatch.from_arrays([pa.array(v, kind) for v, kind in zip(out.values(), kinds)], names=list(out))
         return first + len(rows)
 
-    return _sources(docs).mapInArrow(_blocks(vocabulary(tokenizer), emit), "sequence_id long, token_ids binary, n_tokens int, segments array<int>, position_ids binary, doc_ids array<long>, doc_starts array<long>")
+    return _sources(docs).mapInArrow(_blocks(vocabulary_json, emit), "sequence_id long, token_ids binary, n_tokens int, segments array<int>, position_ids binary, doc_ids array<long>, doc_starts array<long>")
+
+
+def write_matrices(docs: DataFrame, path: str, tokenizer: str | None = None, window: int = WINDOW) -> DataFrame:
+    """Write the rows of ``packed_matrices`` as Parquet files to the new folder ``path``, each task its own, and return them."""
+    packed_matrices(docs, tokenizer, window).write.parquet(path)
+    return docs.sparkSession.read.parquet(path)
 
 
 def run_packed_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -86,10 +86,15 @@ def _words(data: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, ...]:
     opens[edges] = inside[edges]
     closes[edges - 1] = inside[edges - 1]
     starts, ends = np.flatnonzero(opens), np.flatnonzero(closes) + 1
+    return run_hashes(data, starts, ends), np.searchsorted(starts, cuts), starts, ends
+
+
+def run_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hashes of the runs ``data[start:end]`` of bytes."""
     up, down = powers(len(data))
     total = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(_TABLE[data] * up, out=total[1:])
-    return mix((total[ends] - total[starts]) * down[starts]), np.searchsorted(starts, cuts), starts, ends
+    return mix((total[ends] - total[starts]) * down[starts])
 
 
 def word_hashes(words: list[str]) -> np.ndarray:

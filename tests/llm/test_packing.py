@@ -1,5 +1,6 @@
 """Packing: every token is placed once, and packed documents can be put together again."""
 
+import json
 import os
 import random
 from zlib import crc32
@@ -8,10 +9,10 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from motionlab.llm.packing import pack_best_fit, pack_by_combinations, packed_matrices, packed_pieces
+from motionlab.llm.packing import pack_best_fit, pack_by_combinations, packed_matrices, packed_pieces, write_matrices
 from motionlab.llm.tokens import END_ID, encoder, vocabulary
 
-TEXTS = ["The cat's hat", None, "", "  \n", "Übergröße naïve 12 ½ ½", "ΣΑΣ é İ", "a <|endoftext|> b", "word " * 9000, "The cat's hat", "it's!'s --'re 3rd"]
+TEXTS = ["The cat's hat", None, "", "  \n", "Übergröße naïve 12 ½ ½", "ΣΑΣ é İ", "a <|endoftext|> b", "word " * 9000, "The cat's hat", "it's!'s --'re 3rd", "'s's'll'lx'v '", "we've''d_'t9'M \n'", "“quoted”\0", "x" * 5000]
 
 
 def expected(text):
@@ -40,6 +41,37 @@ def test_every_token_is_placed_once(pack):
         assert all(n & (n - 1) == 0 for n in last.values())
 
 
+def test_solved_combinations_fill_most_sequences():
+    own = random.Random(8)
+    lengths = [int(own.lognormvariate(6, 1)) + 1 for _ in range(4000)]
+    pieces = pack_by_combinations(lengths)
+    uncut = {}
+    for doc, _, length, sequence, _ in pieces:
+        uncut[sequence] = uncut.get(sequence, 0) + (length == lengths[doc]) * length
+    # A solved sequence holds whole documents but for the gap below its classes' bounds.
+    assert sum(n > 3000 for n in uncut.values()) > len(uncut) / 2
+    assert max(p[3] for p in pieces) + 1 <= sum(lengths) / 4096 + 12
+
+
+def test_written_matrices_can_be_read_back(spark, scratch):
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(TEXTS)], "doc_id long, text string")
+    found = {}
+    for row in write_matrices(docs, f"{scratch}/packed").collect():
+        ids = np.frombuffer(row.token_ids, "<u2").tolist()
+        for doc, start, a, b in zip(row.doc_ids, row.doc_starts, row.segments, row.segments[1:]):
+            found.setdefault(doc, {})[start] = ids[a:b]
+    assert {d: sum((p[k] for k in sorted(p)), []) for d, p in found.items()} == {d: expected(t) for d, t in enumerate(TEXTS)}
+
+
+def test_ids_beyond_16_bits_are_refused(spark, scratch):
+    large = json.loads(vocabulary())
+    large["model"]["vocab"]["made-up-word"] = 70_000
+    with open(f"{scratch}/large.json", "w", encoding="utf-8") as f:
+        json.dump(large, f)
+    with pytest.raises(ValueError):
+        packed_matrices(spark.createDataFrame([(1, "a")], "doc_id long, text string"), f"{scratch}/large.json")
+
+
 def test_pieces_and_matrices_hold_all_documents(spark):
     docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(TEXTS)], "doc_id long, text string, length string")
     found = {}
