@@ -1,9 +1,10 @@
 """Language-model scores from a log-frequency Bloom filter.
 
 Word pairs and words of all training texts are counted exactly.  The filter stores
-only the logarithm of a count: an n-gram of level q is entered q times, as (n-gram, 1)
+only the magnitude of a count: an n-gram of level q is entered q times, as (n-gram, 1)
 to (n-gram, q), and is read back by probing level after level until one is missing.
-Its size follows the number of distinct n-grams that occur at least twice.
+It holds every n-gram, so it grows with the corpus; it is broadcast in parts of bounded
+size, and each part has its own pass over the texts.
 """
 
 from __future__ import annotations
@@ -21,8 +22,11 @@ from motionlab.session import read_table, save
 FLUSH_TOKENS = 4_000_000
 SLICE_BYTES = 4_000_000
 FREQUENT_WORDS = 200_000
-FILTER_BYTES = 256_000_000
-STEPS = 2  # levels for each doubling of a count
+PART_BYTES = 128_000_000
+# The smallest count of each level: two levels for each doubling.
+LEVELS = np.array([1, *sorted([2**k for k in range(1, 50)] + [3 * 2**k for k in range(49)])], np.int64)
+# The count that a level is read as, 0 for none.
+COUNTS = np.concatenate([[0], np.sqrt(LEVELS[:-1] * (LEVELS[1:] - 1.0)), LEVELS[-1:]])
 PROBES = 4
 BITS = 8
 SMOOTHING = 2000.0
@@ -71,74 +75,91 @@ def _count_grams(slices: int):
     return run, "slice long, grams binary, counts binary"
 
 
-def _levels(table: pa.Table) -> pa.Table:
-    """N-grams of one slice that occur at least twice, with their levels."""
+def _place(found: np.ndarray, level: int, probe: int, bits: np.ndarray) -> np.ndarray:
+    return mix(found + np.uint64(level * PROBES + probe)) % bits
+
+
+def _slice_filter(table: pa.Table) -> pa.Table:
+    """The filter of all n-grams of one slice."""
     found = np.concatenate([np.frombuffer(x, np.uint64) for x in table.column("grams").to_pylist()])
     counts = np.concatenate([np.frombuffer(x, np.uint32) for x in table.column("counts").to_pylist()])
     order = np.argsort(found, kind="stable")
     found, firsts = np.unique(found[order], return_index=True)
     total = np.add.reduceat(counts[order].astype(np.int64), firsts) if len(found) else counts
-    level = (np.log2(np.maximum(total, 1)) * STEPS).astype(np.uint8)
-    kept = total > 1
-    row = {"slice": table.column("slice")[0].as_py(), "grams": found[kept].tobytes(), "levels": level[kept].tobytes(), "sizes": np.bincount(level[kept], level[kept].astype(float), minlength=129).astype(int).tolist()}
-    return pa.Table.from_pylist([row], schema=pa.schema([("slice", pa.int64()), ("grams", pa.binary()), ("levels", pa.binary()), ("sizes", pa.list_(pa.int64()))]))
-
-
-def _place(found: np.ndarray, level: int, probe: int, bits: np.ndarray) -> np.ndarray:
-    return mix(found + np.uint64(level * PROBES + probe)) % bits
-
-
-def _filter(least: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                found, level = np.frombuffer(row["grams"], np.uint64), np.frombuffer(row["levels"], np.uint8)
-                found, level = found[level >= least], level[level >= least]
-                bits = np.zeros(max(64, int(level.sum()) * BITS + 7) // 8 * 8, bool)
-                for k in range(1, int(level.max(initial=0)) + 1):
-                    for probe in range(PROBES):
-                        bits[_place(found[level >= k], k, probe, np.uint64(len(bits)))] = True
-                yield pa.RecordBatch.from_arrays([pa.array([row["slice"]], pa.int64()), pa.array([np.packbits(bits).tobytes()])], names=["slice", "bits"])
-
-    return run, "slice long, bits binary"
+    level = np.searchsorted(LEVELS, total, "right")
+    bits = np.zeros(max(64, int(level.sum()) * BITS + 7) // 8 * 8, bool)
+    for k in range(1, int(level.max(initial=0)) + 1):
+        for probe in range(PROBES):
+            bits[_place(found[level >= k], k, probe, np.uint64(len(bits)))] = True
+    return pa.table({"slice": table.column("slice")[:1], "bits": pa.array([np.packbits(bits).tobytes()])})
 
 
 class LogFrequencyFilter:
-    """Approximate counts of n-grams by repeated membership probes."""
+    """Levels of the n-grams in the slices from ``first`` on, out of ``slices``, by repeated membership probes."""
 
-    def __init__(self, slices: list[bytes]):
-        self.bits = np.frombuffer(b"".join(slices), np.uint8)
-        self.sizes = np.array([len(s) * 8 for s in slices], np.uint64)
+    def __init__(self, parts: list[bytes], first: int, slices: int):
+        self.bits = np.frombuffer(b"".join(parts), np.uint8)
+        self.sizes = np.array([len(s) * 8 for s in parts], np.uint64)
         self.starts = np.concatenate([[0], np.cumsum(self.sizes)[:-1]]).astype(np.uint64)
+        self.first, self.slices = first, slices
 
-    def counts(self, found: np.ndarray) -> np.ndarray:
+    def levels(self, found: np.ndarray) -> np.ndarray:
+        """The level of each n-gram, 0 for those unseen or in other slices."""
         found, back = np.unique(found, return_inverse=True)
-        part = np.minimum(found // np.uint64(2**64 // len(self.sizes)), np.uint64(len(self.sizes) - 1)).astype(np.int64)
-        level, alive = np.zeros(len(found)), np.arange(len(found))
-        for k in range(1, 129):
+        part = np.minimum(found // np.uint64(2**64 // self.slices), np.uint64(self.slices - 1)).astype(np.int64) - self.first
+        level, alive = np.zeros(len(found), np.uint8), np.flatnonzero((part >= 0) & (part < len(self.sizes)))
+        for k in range(1, len(LEVELS) + 1):
             for probe in range(PROBES):
                 at = _place(found[alive], k, probe, self.sizes[part[alive]]) + self.starts[part[alive]]
                 alive = alive[(self.bits[at >> np.uint64(3)] >> (np.uint64(7) - (at & np.uint64(7))).astype(np.uint8)) & 1 == 1]
             if not len(alive):
                 break
             level[alive] = k
-        return np.where(level > 0, 2 ** ((level + 0.5) / STEPS), 0)[back]
-
+        return level[back]
 
-def build_filter(training: DataFrame, most: int = FILTER_BYTES) -> LogFrequencyFilter:
-    """Count all n-grams of ``training`` (text) and store their levels.
 
-    The filter is broadcast, so it has a size bound: where it would exceed ``most``
-    bytes, n-grams of the lowest levels are left out and read as unseen.
-    """
+def frequency_filters(training: DataFrame, part_bytes: int = PART_BYTES) -> Iterator[LogFrequencyFilter]:
+    """Count all n-grams of ``training`` (text) and give their filter in parts of about ``part_bytes`` at most."""
     size = training.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     slices = max(8, -(-size // SLICE_BYTES))
     counted = training.select("text").mapInArrow(*_count_grams(slices)).groupBy("slice")
-    levels = save(counted.applyInArrow(_levels, "slice long, grams binary, levels binary, sizes array<long>"), "levels")
-    sizes = {r.level: r.size for r in levels.select(F.posexplode("sizes").alias("level", "size")).groupBy("level").agg(F.sum("size").alias("size")).collect()}
-    least = next((k for k in range(129) if sum(v for level, v in sizes.items() if level >= k) * BITS <= most * 8), 129)
-    rows = {r["slice"]: bytes(r.bits) for r in levels.select("slice", "grams", "levels").mapInArrow(*_filter(least)).collect()}
-    return LogFrequencyFilter([rows.get(k, bytes(8)) for k in range(slices)])
+    filters = save(counted.applyInArrow(_slice_filter, "slice long, bits binary"), "filters")
+    sizes = {r["slice"]: r.size for r in filters.select("slice", F.octet_length("bits").alias("size")).collect()}
+    first = 0
+    while first < slices:
+        last, total = first + 1, sizes.get(first, 0)
+        while last < slices and total + sizes.get(last, 0) <= part_bytes:
+            total += sizes.get(last, 0)
+            last += 1
+        rows = {r["slice"]: bytes(r.bits) for r in filters.where(F.col("slice").between(first, last - 1)).collect()}
+        yield LogFrequencyFilter([rows.get(k, bytes(8)) for k in range(first, last)], first, slices)
+        first = last
+
+
+def _looked_up(batch: pa.RecordBatch, part: LogFrequencyFilter) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+    """Pieces of bounded size: (first row, tokens, bounds of the texts, levels of each token and of the pair it ends).
+
+    Levels that earlier parts found are in the column ``levels``.
+    """
+    for chunk in word_chunks(batch.column("text")):
+        bounds = chunk.bounds + np.arange(len(chunk.bounds))
+        stream = np.insert(chunk.hashes, chunk.bounds[1:], END)
+        levels = part.levels(np.concatenate([stream, grams(np.concatenate([[END], stream]), 2)])).reshape(2, -1).T
+        earlier = b"".join(x or b"" for x in batch.column("levels").slice(chunk.first, len(bounds) - 1).to_pylist())
+        yield chunk.first, stream, bounds, levels | np.frombuffer(earlier, np.uint8).reshape(-1, 2) if earlier else levels
+
+
+def _probe(model):
+    """Add the levels that one part of the filter knows."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, _, bounds, levels in _looked_up(batch, model.value):
+                rows = batch.slice(first, len(bounds) - 1)
+                found = pa.array([levels[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:])], pa.binary())
+                yield pa.RecordBatch.from_arrays([*(rows.column(c) for c in ("doc_id", "text", "held_out")), found], names=["doc_id", "text", "held_out", "levels"])
+
+    return run, "doc_id long, text string, held_out boolean, levels binary"
 
 
 def _score(model, words: np.ndarray, counts: np.ndarray, total: int, distinct: int, smoothing: float):
@@ -146,29 +167,25 @@ def _score(model, words: np.ndarray, counts: np.ndarray, total: int, distinct: i
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [*_streams(batch)]
-            if not rows:
-                continue
-            bounds = np.concatenate([[0], np.cumsum([len(w) for _, w in rows])])
-            stream = np.concatenate([w for _, w in rows])
-            before = np.concatenate([[END], stream[:-1]])
-            at = np.minimum(np.searchsorted(words, stream), max(0, len(words) - 1))
-            frequent = words[at] == stream if len(words) else np.zeros(len(stream), bool)
-            exact = np.where(frequent, counts[at] if len(words) else 0, 0)
-            logs = np.where(frequent, np.log10(exact + 1), 0)
-            single, pair = model.value.counts(stream), model.value.counts(grams(np.concatenate([[END], stream]), 2))
-            history = np.concatenate([single[-1:] * 0 + model.value.counts(np.array([END])), single[:-1]])
-            alone = (single + 1) / (total + distinct + 1)
-            chance = np.log10((np.minimum(pair, history) + smoothing * alone) / (history + smoothing))
-            sums = lambda x: np.add.reduceat(x, bounds[:-1])
-            left = [stream[a:b][~frequent[a:b]].view(np.int64) for a, b in zip(bounds[:-1], bounds[1:])]
-            columns = [batch.column("doc_id"), batch.column("held_out"), pa.array(np.diff(bounds)), pa.array(sums(frequent.astype(np.int64))), pa.array(sums(logs)), pa.array(sums(chance)), pa.array(left, pa.list_(pa.int64()))]
-            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "held_out", "n_tokens", "n_known", "logs", "score", "left"])
+            for first, stream, bounds, levels in _looked_up(batch, model.value):
+                at = np.minimum(np.searchsorted(words, stream), max(0, len(words) - 1))
+                frequent = words[at] == stream if len(words) else np.zeros(len(stream), bool)
+                logs = np.where(frequent, np.log10(counts[at] + 1), 0) if len(words) else np.zeros(len(stream))
+                single, pair = COUNTS[levels].T
+                # Every text follows an end token, and ends with one.
+                history = np.concatenate([single[-1:], single[:-1]])
+                alone = (single + 1) / (total + distinct + 1)
+                chance = np.log10((np.minimum(pair, history) + smoothing * alone) / (history + smoothing))
+                known, logs, chance = (np.add.reduceat(x, bounds[:-1]) for x in (frequent.astype(np.int64), logs, chance))
+                rare = np.concatenate([[0], np.cumsum(~frequent)])[bounds]
+                left = pa.ListArray.from_arrays(pa.array(rare, pa.int32()), pa.array(stream[~frequent].view(np.int64)))
+                rows = batch.slice(first, len(bounds) - 1)
+                yield pa.RecordBatch.from_arrays([rows.column("doc_id"), rows.column("held_out"), pa.array(np.diff(bounds)), pa.array(known), pa.array(logs), pa.array(chance), left], names=["doc_id", "held_out", "n_tokens", "n_known", "logs", "score", "left"])
 
     return run, "doc_id long, held_out boolean, n_tokens long, n_known long, logs double, score double, left array<long>"
 
 
-def score_language(docs: DataFrame, smoothing: float = SMOOTHING) -> DataFrame:
+def score_language(docs: DataFrame, smoothing: float = SMOOTHING, part_bytes: int = PART_BYTES) -> DataFrame:
     """Log10 probabilities of every text of ``docs`` (doc_id, text) under models of the texts not held out.
 
     One row per input row: ``doc_id``, ``held_out``, ``n_tokens`` (words and one end
@@ -197,8 +214,13 @@ def score_language(docs: DataFrame, smoothing: float = SMOOTHING) -> DataFrame:
     table = counts.where(F.col("n") >= floor).toArrow()
     words = table.column("word").to_numpy().view(np.uint64)
     order = np.argsort(words)
-    model = spark.sparkContext.broadcast(build_filter(training))
-    scored = docs.mapInArrow(*_score(model, words[order], table.column("n").to_numpy()[order], total, distinct, smoothing))
+    parts = frequency_filters(training, part_bytes)
+    model, texts = spark.sparkContext.broadcast(next(parts)), docs.withColumn("levels", F.lit(None).cast("binary"))
+    for part in parts:
+        texts = save(texts.mapInArrow(*_probe(model)), "levels")
+        model.unpersist()
+        model = spark.sparkContext.broadcast(part)
+    scored = texts.mapInArrow(*_score(model, words[order], table.column("n").to_numpy()[order], total, distinct, smoothing))
     scored = save(scored.withColumn("row", F.monotonically_increasing_id()), "scored")
     rare = scored.select("row", F.explode("left").alias("word")).join(counts, "word").groupBy("row").agg(F.sum(F.log10(F.col("n") + 1)).alias("more"), F.count("*").alias("known"))
     rows = scored.drop("left").join(rare, "row", "left")
