@@ -103,6 +103,9 @@ def test_repeated_lines_keep_one_occurrence(spark):
     got = {r.doc_id: r.text for r in drop_repeated_lines(table).collect()}
     assert got == {0: texts[0], 1: "short line", 2: None, 3: "", 4: texts[4]}
     assert drop_repeated_lines(table.limit(0)).count() == 0
+    again = drop_repeated_lines(table.selectExpr("doc_id", "'x' removed_lines", "text"))
+    assert again.columns == ["doc_id", "text", "removed_lines"]
+    assert {r.doc_id: r.removed_lines for r in again.collect()} == {0: 0, 1: 1, 2: 0, 3: 1, 4: 0}
 
 
 def test_edited_lines_keep_one_occurrence(spark):
