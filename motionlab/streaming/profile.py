@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from motionlab.operators.activities import join_activities
 from motionlab.operators.profile import AXES, AXIS_PROFILE_SQL, PROFILE_KEYS, percentiles_from_counts, profile_columns, value_counts
-from motionlab.session import join_null_safe, read_table, work_path
+from motionlab.session import join_null_safe, read_table, stream_path, work_path
 from motionlab.streaming.pairing import reading_stream
 from motionlab.streaming.partials import MERGE_EVERY, Partials
 
@@ -50,7 +50,7 @@ def current_profile(spark: SparkSession, state_path: str) -> DataFrame:
 def run_stream_axis_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the readings table through the profile job and return the merged profile."""
     base = work_path(spark, "stream-profile")
-    query = start_profile(reading_stream(spark, tables_dir, "sensor_readings.parquet"),
+    query = start_profile(reading_stream(spark, stream_path(tables_dir, "sensor_readings")),
                           read_table(spark, tables_dir, "activity_codes"), f"{base}/state", f"{base}/checkpoint")
     query.awaitTermination()
     return current_profile(spark, f"{base}/state")

@@ -150,3 +150,21 @@ def test_partials_survive_a_repeated_batch(spark, scratch):
         state.add(spark.createDataFrame([("a", 1), (f"b{batch}", 10)], "k string, n long"), batch)
     assert {r.k: r.n for r in state.current().collect()} == {"a": 7, **{f"b{k}": 10 for k in range(7)}}
     assert not os.path.exists(f"{scratch}/state/batch-0") and os.path.exists(f"{scratch}/state/merged-5")
+
+
+def folder_tables(spark, folder: str) -> str:
+    """Made-up tables, each a folder of several Parquet files."""
+    rows = [(1600, sensor, "phone", "A", tick, float(tick), 0.5, -1.0) for tick in range(6) for sensor in ("accel", "gyro")]
+    tables = {"sensor_readings": spark.createDataFrame(rows, stream_pairing.READING_SCHEMA),
+              "activity_codes": spark.createDataFrame([("walking", "A")], "activity string, code string"),
+              "log_records": spark.createDataFrame([(f"phone/data_1600_{r[1]}_phone.txt", f"1600,A,{r[4]},{r[5]},{r[6]},{r[7]}") for r in rows],
+                                                   stream_ingest.LOG_RECORD_SCHEMA)}
+    for name, table in tables.items():
+        table.repartition(3).write.parquet(f"{folder}/{name}.parquet")
+    return folder
+
+
+def test_stream_profile_reads_a_table_of_several_files(spark, scratch):
+    folder = folder_tables(spark, f"{scratch}/tables")
+    found = stream_profile.run_stream_axis_profile(spark, folder).collect()
+    assert sorted((r.sensor, r.activity, r.x_min, r.x_p50, r.x_max) for r in found) == [(s, "walking", 0, 2.5, 5) for s in ("accel", "gyro")]
