@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from motionlab.operators.records import VALIDATED_READINGS_SQL, validate_records
 from motionlab.plans.ingest import READINGS_SCHEMA
-from motionlab.session import work_path
+from motionlab.session import stream_path, work_path
 
 LOG_RECORD_SCHEMA = "file_path string, record string"
 
@@ -45,7 +45,7 @@ def read_ingested(spark: SparkSession, table_path: str) -> DataFrame:
 def run_stream_ingest_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the log records table through validation into a fresh readings table."""
     base = work_path(spark, "stream-ingest")
-    query = start_ingest(log_record_stream(spark, tables_dir, "log_records.parquet"),
+    query = start_ingest(log_record_stream(spark, stream_path(tables_dir, "log_records")),
                          f"{base}/readings", f"{base}/checkpoint")
     query.awaitTermination()
     return read_ingested(spark, f"{base}/readings")

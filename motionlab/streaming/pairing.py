@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from motionlab.functions.activity import EATING_KEYWORDS
 from motionlab.operators.activities import join_activities
 from motionlab.operators.series import ACCEL, GYRO, PAIR_SENSORS_SQL, paired_ticks
-from motionlab.session import read_table, work_path
+from motionlab.session import read_table, stream_path, work_path
 from motionlab.streaming.partials import MERGE_EVERY, Partials
 
 READING_SCHEMA = ("subject_id int, sensor string, device string, activity_code string, "
@@ -59,7 +59,7 @@ def current_pairs(spark: SparkSession, out_path: str, keywords: Sequence[str] =
 def run_stream_pair_sensors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the readings table through the pairing job and return the final pairs."""
     base = work_path(spark, "stream-pairs")
-    query = start_pairing(reading_stream(spark, tables_dir, "sensor_readings.parquet"),
+    query = start_pairing(reading_stream(spark, stream_path(tables_dir, "sensor_readings")),
                           read_table(spark, tables_dir, "activity_codes"), f"{base}/pairs", f"{base}/checkpoint")
     query.awaitTermination()
     return current_pairs(spark, f"{base}/pairs")

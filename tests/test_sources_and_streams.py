@@ -168,3 +168,9 @@ def test_stream_profile_reads_a_table_of_several_files(spark, scratch):
     folder = folder_tables(spark, f"{scratch}/tables")
     found = stream_profile.run_stream_axis_profile(spark, folder).collect()
     assert sorted((r.sensor, r.activity, r.x_min, r.x_p50, r.x_max) for r in found) == [(s, "walking", 0, 2.5, 5) for s in ("accel", "gyro")]
+
+
+def test_stream_pairs_and_ingest_read_tables_of_several_files(spark, scratch):
+    folder = folder_tables(spark, f"{scratch}/tables")
+    assert sorted(r.timestamp for r in stream_pairing.run_stream_pair_sensors(spark, folder).collect()) == list(range(6))
+    assert stream_ingest.run_stream_ingest_logs(spark, folder).count() == 12
