@@ -2,8 +2,8 @@
 
 Vectors are dealt to shards by their id.  Each shard builds a hierarchical graph
 held in flat arrays (one row of neighbour numbers per vector and layer), which is
-saved with its vectors.  Blocks of queries visit every shard, and the nearest of all
-shards are merged.  Inner products are searched by giving every stored vector one
+saved with its vectors.  Every query visits every shard, whose graph is loaded once for
+all of them, and the nearest of all shards are merged.  Inner products are searched by giving every stored vector one
 more component that makes all lengths equal.
 """
 
@@ -118,20 +118,33 @@ def _index(table: pa.Table) -> pa.Table:
 
 
 def _search(top: int):
+    """Search rows sorted by shard, each shard's graph before its queries, so that a task holds one graph at a time."""
+
+    def nearest(graph: dict, query_ids: np.ndarray, queries: np.ndarray) -> pa.RecordBatch:
+        ids, bounds = np.frombuffer(graph["ids"], "<i8"), np.frombuffer(graph["bounds"], "<i8")
+        points = np.frombuffer(graph["points"], np.float32).reshape(len(bounds) - 1, -1)
+        layers = [np.frombuffer(g, np.int32).reshape(len(points), -1) for g in graph["layers"]]
+        out = []
+        for query, vector, found in zip(query_ids, queries.astype(float), search_graph(layers, points, queries)):
+            found = found[found >= 0]
+            copies = [ids[bounds[n] : bounds[n + 1]][: top + 1] for n in found]
+            near, score = np.concatenate(copies), np.repeat(points[found].astype(float) @ vector, [len(c) for c in copies])
+            best = np.lexsort((near, -score))
+            best = best[near[best] != query][:top]
+            out.append((np.full(len(best), query), near[best], score[best]))
+        return pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*out)], names=["query_id", "vec_id", "score"])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        graph = None
         for batch in batches:
-            for row in batch.to_pylist():
-                ids, bounds = np.frombuffer(row["ids"], "<i8"), np.frombuffer(row["bounds"], "<i8")
-                points = np.frombuffer(row["points"], np.float32).reshape(len(bounds) - 1, -1)
-                layers = [np.frombuffer(g, np.int32).reshape(len(points), -1) for g in row["layers"]]
-                queries = np.array(row["queries"], np.float32)
-                out = []
-                for query, vector, found in zip(row["query_ids"], queries.astype(float), search_graph(layers, points, queries)):
-                    found = found[found >= 0]
-                    for number, score in zip(found, points[found].astype(float) @ vector):
-                        out += [(query, int(i), float(score)) for i in ids[bounds[number] : bounds[number + 1]][: top + 1] if i != query]
-                columns = [*zip(*out)] or [()] * 3
-                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, (pa.int64(), pa.int64(), pa.float64()))], names=["query_id", "vec_id", "score"])
+            graphs = np.flatnonzero(batch.column("graph").is_valid())
+            for start, stop in zip([0, *graphs], [*graphs, len(batch)]):
+                if start in graphs and start < stop:
+                    graph, start = batch.column("graph")[int(start)].as_py(), start + 1
+                for at in range(start, stop, QUERY_BLOCK):
+                    block = batch.slice(at, min(QUERY_BLOCK, stop - at))
+                    queries = block.column("query").flatten().to_numpy().astype(np.float32).reshape(len(block), -1)
+                    yield nearest(graph, block.column("query_id").to_numpy(), queries)
 
     return run, "query_id long, vec_id long, score double"
 
@@ -150,11 +163,11 @@ def nearest_vectors(embeddings: DataFrame, every: int = 20, top: int = 20) -> Da
     vectors = save(vectors, "vectors")
     shards = max(SHARDS, -(-vectors.count() // SHARD_ROWS))
     graphs = vectors.withColumn("shard", F.pmod(F.xxhash64("vec_id"), F.lit(shards))).groupBy("shard").applyInArrow(_index, "shard long, ids binary, bounds binary, points binary, layers array<binary>")
-    queries = vectors.where(F.col("vec_id") % every == 0)
-    blocks = -(-queries.count() // QUERY_BLOCK) or 1
-    queries = queries.groupBy(F.pmod(F.xxhash64("vec_id", F.lit(1)), F.lit(blocks)).alias("block")).agg(F.collect_list(F.struct("vec_id", "embedding")).alias("q"))
-    queries = queries.select(F.col("q.vec_id").alias("query_ids"), F.col("q.embedding").alias("queries"), F.explode(F.sequence(F.lit(0).cast("long"), F.lit(shards - 1).cast("long"))).alias("shard"))
-    found = save(graphs, "graphs").join(queries, "shard").mapInArrow(*_search(top))
+    graphs = save(graphs, "graphs")
+    queries = vectors.where(F.col("vec_id") % every == 0).select(F.col("vec_id").alias("query_id"), F.col("embedding").alias("query"))
+    visits = queries.crossJoin(F.broadcast(graphs.select("shard")))
+    visits = graphs.select("shard", F.struct("ids", "bounds", "points", "layers").alias("graph")).unionByName(visits, allowMissingColumns=True)
+    found = visits.repartition("shard").sortWithinPartitions("shard", F.col("query_id").isNotNull()).mapInArrow(*_search(top))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= top).select("query_id", "rank", "vec_id", "score")
 

@@ -4,6 +4,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from corpus_pipeline import drop_near_copies
@@ -12,7 +13,7 @@ from motionlab.llm.jaccard import similar_texts
 from motionlab.llm.language_model import score_language
 from motionlab.llm.licenses import scan_licenses
 from motionlab.llm.line_dedup import drop_repeated_lines, similar_lines
-from motionlab.llm.neighbours import nearest_vectors
+from motionlab.llm.neighbours import _index, _search, nearest_vectors
 from motionlab.llm.quality import score_quality
 from motionlab.llm.toxicity import Lexicon, score_toxicity
 
@@ -154,6 +155,22 @@ def test_nearest_vectors_reach_most_true_neighbours(spark):
     assert len(got) == 600 and len(true & {(r.query_id, r.vec_id) for r in got}) >= 0.9 * len(true)
 
 
+def test_one_copy_of_a_graph_serves_queries_of_several_batches():
+    """Made-up vectors: two shards whose queries arrive in batches of their own after the graph."""
+    vectors = np.random.default_rng(3).normal(size=(40, 4)).astype(np.float32)
+    kinds = {"graph": pa.struct([("ids", pa.binary()), ("bounds", pa.binary()), ("points", pa.binary()), ("layers", pa.list_(pa.binary()))]), "query_id": pa.int64(), "query": pa.list_(pa.float32())}
+    rows = []
+    for shard in (0, 1):
+        own = range(shard, 40, 2)
+        graph = _index(pa.table({"vec_id": pa.array(own, pa.int64()), "embedding": vectors[own].tolist(), "shard": [shard] * 20})).to_pylist()[0]
+        rows += [{"graph": graph}] + [{"query_id": q, "query": vectors[q].tolist()} for q in range(5)]
+    batches = [pa.RecordBatch.from_pylist([{**dict.fromkeys(kinds), **r} for r in rows[at : at + 4]], schema=pa.schema(kinds)) for at in range(0, len(rows), 4)]
+    found = [(r["query_id"], r["vec_id"]) for batch in _search(3)[0](iter(batches)) for r in batch.to_pylist()]
+    products = vectors.astype(float) @ vectors.astype(float).T
+    np.fill_diagonal(products, -np.inf)
+    assert sorted(found) == sorted((q, i) for shard in (0, 1) for q in range(5) for i in sorted(range(shard, 40, 2), key=lambda i: -products[q, i])[:3])
+
+
 def test_lexicon_finds_stems_and_one_edit():
     lexicon = Lexicon({"rotten": 1.0, "vile": 1.0}, frozenset({"gotten"}))
     assert lexicon.match("rottenness") == ("rotten", True) and lexicon.match("vile") == ("vile", True)
