@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import time
+
+from pyspark.sql import functions as F
+
 from motionlab.operators import activities, explore, profile, series
 from motionlab.operators.records import validate_records
-from motionlab.session import read_table
+from motionlab.session import read_table, save
 
 
 def plan(df) -> str:
@@ -41,3 +45,18 @@ def test_neighbours_window_whole_series_only_near_slice_ends(spark, tables):
     whole = [line for line in text.splitlines() if "Window [lead" in line and "_slice" not in line.split("], [")[-2]]
     assert len(whole) == 1
     assert "_first" in text[text.index(whole[0]):].splitlines()[1]
+
+
+def test_saving_leaves_no_shuffle_files(spark):
+    def shuffle_files() -> int:
+        disk = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+        return disk.getAllFiles().mkString(" ").count("/shuffle_")
+
+    before = shuffle_files()
+    counts = spark.range(1000).groupBy((F.col("id") % 7).alias("k")).count()
+    saved = save(counts, "counts")
+    deadline = time.time() + 20
+    while shuffle_files() > before and time.time() < deadline:  # Spark removes them in the background
+        time.sleep(0.2)
+    assert shuffle_files() <= before
+    assert saved.count() == 7
