@@ -23,7 +23,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from fractions import Fraction
-from functools import cache
+from functools import cache, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +38,8 @@ from motionlab.session import clean_work, read_table, save
 AXES = 64
 LEAF_ROWS = 256
 LEAF_BYTES = 4_000_000
+# Keys are compared in so many parts, one after another, since they take more room than the texts.
+KEY_PARTS = 4
 
 
 @cache
@@ -148,7 +150,7 @@ def _leaves(percent: int):
     def leaf(component: int, number: int, ids: list, sets: list) -> dict:
         own = _Leaf(np.array(ids), [np.frombuffer(s, np.uint64) for s in sets], np.array(ids))
         links = _links(own, own, percent)
-        return {"component": component, "leaf": f"{ids[0]}-{number}", "low": int(own.sizes.min()), "high": int(own.sizes.max()), "corner": own.points.max(0).tolist(), "ids": ids, "roots": own.roots.tolist(), "sets": sets, "links": [{"a": a, "b": b} for a, b in links]}
+        return {"component": component, "leaf": f"{ids[0]}-{number}", "low": int(own.sizes.min()), "high": int(own.sizes.max()), "corner": own.points.max(0).tolist(), "ids": ids, "roots": own.roots.tolist(), "sets": sets, "bytes": sum(map(len, sets)), "links": [{"a": a, "b": b} for a, b in links]}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         component, ids, sets, number, size = None, [], [], 0, 0
@@ -164,8 +166,8 @@ def _leaves(percent: int):
             yield pa.RecordBatch.from_pylist([leaf(component, number, ids, sets)], schema=schema)
 
     longs = pa.list_(pa.int64())
-    schema = pa.schema([("component", pa.int64()), ("leaf", pa.string()), ("low", pa.int64()), ("high", pa.int64()), ("corner", pa.list_(pa.int32())), ("ids", longs), ("roots", longs), ("sets", pa.list_(pa.binary())), ("links", pa.list_(pa.struct([("a", pa.int64()), ("b", pa.int64())])))])
-    return run, "component long, leaf string, low long, high long, corner array<int>, ids array<long>, roots array<long>, sets array<binary>, links array<struct<a: long, b: long>>"
+    schema = pa.schema([("component", pa.int64()), ("leaf", pa.string()), ("low", pa.int64()), ("high", pa.int64()), ("corner", pa.list_(pa.int32())), ("ids", longs), ("roots", longs), ("sets", pa.list_(pa.binary())), ("bytes", pa.int64()), ("links", pa.list_(pa.struct([("a", pa.int64()), ("b", pa.int64())])))])
+    return run, "component long, leaf string, low long, high long, corner array<int>, ids array<long>, roots array<long>, sets array<binary>, bytes long, links array<struct<a: long, b: long>>"
 
 
 def _between(percent: int):
@@ -192,6 +194,36 @@ def _sets(words: int):
     return run, "component long, set_id long, n long, shingles binary"
 
 
+def _key_links(sketch: DataFrame, parts: int = KEY_PARTS) -> DataFrame:
+    """Links (a, b) from the smallest set of each key to all others that have it."""
+    every = sketch.select("set_id", F.explode("keys").alias("key"))
+    found = []
+    for part in range(parts):
+        keys = every.where(F.pmod("key", F.lit(parts)) == part)
+        shared = keys.groupBy("key").agg(F.min("set_id").alias("a"), F.max("set_id").alias("last")).where("a <> last").select("key", "a")
+        links = keys.join(shared, "key").select("a", F.col("set_id").alias("b")).where("a <> b").distinct()
+        found.append(save(links, "key-links"))
+    return reduce(DataFrame.union, found)
+
+
+def _leaf_links(leaves: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
+    """Links between the sets of each pair of leaves (x_leaf, y_leaf, bytes).
+
+    A leaf travels along with every pair it is in, so the pairs take turns: each
+    turn moves about as many bytes as all leaves hold, however many pairs there are.
+    """
+    pairs = save(pairs, "leaf-pairs")
+    moved, held = (df.agg(F.sum("bytes")).first()[0] or 0 for df in (pairs, leaves))
+    turns, found = max(1, -(-moved // max(1, held))), []
+    for turn in range(turns):
+        both = pairs.where(F.pmod(F.xxhash64("x_leaf", "y_leaf"), F.lit(turns)) == turn).select("x_leaf", "y_leaf")
+        for side in "xy":
+            both = both.join(leaves.select(*[F.col(c).alias(f"{side}_{c}") for c in ("leaf", "ids", "roots", "sets")]), f"{side}_leaf")
+        found.append(save(both.mapInArrow(*_between(percent)), "leaf-links"))
+    clean_work(leaves.sparkSession, pairs)
+    return reduce(DataFrame.union, found)
+
+
 def similar_texts(docs: DataFrame, threshold: Fraction = Fraction(9, 10), words: int = 3) -> DataFrame:
     """Group the texts of ``docs`` (doc_id, text) whose shingle sets have Jaccard similarity >= ``threshold``.
 
@@ -212,22 +244,21 @@ def similar_texts(docs: DataFrame, threshold: Fraction = Fraction(9, 10), words:
     docs = docs.select("doc_id", "text")
     sketch = save(docs.mapInArrow(*_sketch(percent, words)), "sketch")
 
-    keys = sketch.select("set_id", F.explode("keys").alias("key"))
-    shared = keys.groupBy("key").agg(F.min("set_id").alias("a"), F.max("set_id").alias("last")).where("a <> last").select("key", "a")
-    groups = connected_groups(keys.join(shared, "key").select("a", F.col("set_id").alias("b")))
+    key_links = _key_links(sketch)
+    groups = connected_groups(key_links)
+    with_keys, sketch = sketch, save(sketch.drop("keys"), "sizes")
+    clean_work(docs.sparkSession, with_keys, key_links)
 
     one = sketch.select("doc_id", "set_id").join(groups.withColumnRenamed("node", "set_id"), "set_id").groupBy("set_id", "component").agg(F.min("doc_id").alias("doc_id"))
     members = docs.join(one, "doc_id").mapInArrow(*_sets(words)).dropDuplicates(["set_id"])
     leaves = members.repartitionByRange("component", "n", "set_id").sortWithinPartitions("component", "n", "set_id")
     leaves = save(leaves.mapInArrow(*_leaves(percent)), "leaves")
 
-    x, y = (leaves.select("component", *[F.col(c).alias(f"{side}_{c}") for c in ("leaf", "low", "high", "corner")]) for side in "xy")
+    x, y = (leaves.select("component", *[F.col(c).alias(f"{side}_{c}") for c in ("leaf", "low", "high", "corner", "bytes")]) for side in "xy")
     overlap = F.aggregate(F.zip_with("x_corner", "y_corner", lambda p, q: F.least(p, q).cast("long")), F.lit(0).cast("long"), lambda s, v: s + v)
     pairs = x.join(y, "component").where("x_leaf < y_leaf").where((F.col("x_low") * 100 <= F.col("y_high") * 100 * 100 / percent) & (F.col("y_low") * 100 <= F.col("x_high") * 100 * 100 / percent))
-    pairs = pairs.where(overlap * (100 + percent) >= (F.col("x_low") + F.col("y_low")) * percent).select("x_leaf", "y_leaf")
-    for side in "xy":
-        pairs = pairs.join(leaves.select(*[F.col(c).alias(f"{side}_{c}") for c in ("leaf", "ids", "roots", "sets")]), f"{side}_leaf")
-    links = leaves.select(F.explode("links").alias("link")).select("link.a", "link.b").union(pairs.mapInArrow(*_between(percent)))
+    pairs = pairs.where(overlap * (100 + percent) >= (F.col("x_low") + F.col("y_low")) * percent).select("x_leaf", "y_leaf", (F.col("x_bytes") + F.col("y_bytes")).alias("bytes"))
+    links = leaves.select(F.explode("links").alias("link")).select("link.a", "link.b").union(_leaf_links(leaves, pairs, percent))
     classes = connected_groups(links).withColumnRenamed("node", "set_id")
     clean_work(docs.sparkSession, leaves, groups)
 

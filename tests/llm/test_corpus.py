@@ -8,6 +8,7 @@ import pyarrow as pa
 import pytest
 
 from corpus_pipeline import drop_near_copies
+from motionlab.llm import jaccard
 from motionlab.llm.decontaminate import find_leaks
 from motionlab.llm.jaccard import similar_texts
 from motionlab.llm.language_model import score_language
@@ -57,6 +58,18 @@ def test_similar_texts_equal_all_pairs(docs):
     assert similar_texts(docs.limit(0)).count() == 0
 
 
+def test_pairs_of_leaves_take_turns(spark, monkeypatch):
+    # Made-up texts: a chain in which only neighbours are similar, so many small leaves have to be compared.
+    words, written = prose(140), []
+    texts = [" ".join(f"{w}{k}" for k, w in enumerate(words[:100], 1) if k > step) + "".join(f" new{k}" for k in range(step)) for step in range(0, 40, 4)]
+    save = jaccard.save
+    monkeypatch.setattr(jaccard, "LEAF_ROWS", 1)
+    monkeypatch.setattr(jaccard, "save", lambda df, label: written.append(label) or save(df, label))
+    got = similar_texts(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert {r.component_id for r in got.collect()} == {0}
+    assert written.count("leaf-links") > 1
+
+
 def test_near_copies_with_a_few_edits_go(spark):
     """Made-up copies with two other words, with 15% more text and of a long text; each has its original."""
     own = random.Random(5)
