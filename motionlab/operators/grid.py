@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from motionlab.functions.activity import EATING_KEYWORDS, name_matches
 from motionlab.operators.series import ACCEL, CHANNELS, GYRO, SERIES_KEYS
-from motionlab.session import bounded_broadcast, read_table
+from motionlab.session import bounded_broadcast, read_table, spread
 
 # Ticks are nanoseconds: twenty samples a second, and gaps of up to a second bridged.
 GRID_STEP = 50_000_000
@@ -52,9 +52,9 @@ def align_to_grid(readings: DataFrame, activities: DataFrame, step: int = GRID_S
         F.when(start + block_ticks - tick <= largest_gap, start + block_ticks)))
     known = with_eating(readings, activities, keywords).where(F.col("sensor").isin(ACCEL, GYRO))
     # All later steps group by more than these columns, so this is the only shuffle.
-    spread = known.withColumn("block", F.explode(blocks)).repartition(*SERIES_KEYS, "block")
+    blocked = spread(known.withColumn("block", F.explode(blocks)), readings.count(), *SERIES_KEYS, "block")
     own = [*SERIES_KEYS, "eating", "block"]
-    samples = spread.groupBy(*own, "sensor", "timestamp").agg(F.min(F.struct("x", "y", "z")).alias("p"))
+    samples = blocked.groupBy(*own, "sensor", "timestamp").agg(F.min(F.struct("x", "y", "z")).alias("p"))
     following = Window.partitionBy(*own, "sensor").orderBy("timestamp")
     samples = samples.withColumns({"next": F.lead("timestamp").over(following), "q": F.lead("p").over(following)})
 

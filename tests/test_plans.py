@@ -6,7 +6,8 @@ import time
 
 from pyspark.sql import functions as F
 
-from motionlab.operators import activities, explore, profile, series
+from motionlab import session
+from motionlab.operators import activities, explore, grid, profile, series
 from motionlab.operators.records import validate_records
 from motionlab.session import read_table, save
 
@@ -60,3 +61,9 @@ def test_saving_leaves_no_shuffle_files(spark):
         time.sleep(0.2)
     assert shuffle_files() <= before
     assert saved.count() == 7
+
+
+def test_grid_gives_no_task_too_many_rows(spark, tables, monkeypatch):
+    monkeypatch.setattr(session, "TASK_ROWS", 1000)
+    rows = read_table(spark, tables, "sensor_readings").count()
+    assert grid.run_align_sensors_to_grid(spark, tables).rdd.getNumPartitions() >= rows / 1000
