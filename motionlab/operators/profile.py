@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from motionlab.operators.activities import join_activities
 from motionlab.operators.ordinal import value_slice
-from motionlab.session import join_null_safe, read_table
+from motionlab.session import join_null_safe, read_table, spread
 
 PROFILE_KEYS = ["subject_id", "activity", "device", "sensor"]
 AXES = ("x", "y", "z")
@@ -73,6 +73,8 @@ def percentiles_from_counts(counts: DataFrame, keys: Sequence[str] = PROFILE_KEY
     """
     keys = list(keys)
     rows = counts.withColumns({"_group": F.struct(*keys, "axis"), "_slice": value_slice("v")})
+    # Counting slices before the shuffle would hold nearly all slices of all groups in every task.
+    rows = spread(rows, counts.count(), "_group", "_slice")
     whole = Window.partitionBy("_group")
     slices = rows.groupBy("_group", "_slice").agg(F.sum("c").alias("_c")).withColumns({
         "_before": F.sum("_c").over(whole.orderBy("_slice")) - F.col("_c"), "c_total": F.sum("_c").over(whole)})

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import time
 
 from pyspark.sql import functions as F
@@ -67,3 +68,10 @@ def test_grid_gives_no_task_too_many_rows(spark, tables, monkeypatch):
     monkeypatch.setattr(session, "TASK_ROWS", 1000)
     rows = read_table(spark, tables, "sensor_readings").count()
     assert grid.run_align_sensors_to_grid(spark, tables).rdd.getNumPartitions() >= rows / 1000
+
+
+def test_percentiles_give_no_task_too_many_rows(spark, tables, monkeypatch):
+    monkeypatch.setattr(session, "TASK_ROWS", 1000)
+    values = 3 * activities.run_join_activities(spark, tables).count()
+    shuffles = re.findall(r"hashpartitioning\(_group#\d+, _slice#\d+, (\d+)\)", plan(profile.run_axis_percentiles(spark, tables)))
+    assert shuffles and min(map(int, shuffles)) >= values / 1000
