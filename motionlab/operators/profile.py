@@ -74,9 +74,10 @@ def percentiles_from_counts(counts: DataFrame, keys: Sequence[str] = PROFILE_KEY
     keys = list(keys)
     rows = counts.withColumns({"_group": F.struct(*keys, "axis"), "_slice": value_slice("v")})
     # Counting slices before the shuffle would hold nearly all slices of all groups in every task.
-    rows = spread(rows, counts.count(), "_group", "_slice")
+    size = counts.count()
+    rows = spread(rows, size, "_group", "_slice")
     whole = Window.partitionBy("_group")
-    slices = rows.groupBy("_group", "_slice").agg(F.sum("c").alias("_c")).withColumns({
+    slices = spread(rows.groupBy("_group", "_slice").agg(F.sum("c").alias("_c")), size, "_group").withColumns({
         "_before": F.sum("_c").over(whole.orderBy("_slice")) - F.col("_c"), "c_total": F.sum("_c").over(whole)})
     hit = [(F.col("_before") <= at) & (at < F.col("_before") + F.col("_c")) for at in _target_positions(levels, F.col("c_total"))]
     near = rows.join(slices.where(reduce(Column.__or__, hit)).drop("_c"), ["_group", "_slice"])

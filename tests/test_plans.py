@@ -75,3 +75,10 @@ def test_percentiles_give_no_task_too_many_rows(spark, tables, monkeypatch):
     values = 3 * activities.run_join_activities(spark, tables).count()
     shuffles = re.findall(r"hashpartitioning\(_group#\d+, _slice#\d+, (\d+)\)", plan(profile.run_axis_percentiles(spark, tables)))
     assert shuffles and min(map(int, shuffles)) >= values / 1000
+
+
+def test_profile_numbers_slices_in_bounded_tasks(spark, tables, monkeypatch):
+    monkeypatch.setattr(session, "TASK_ROWS", 1000)
+    values = 3 * activities.run_join_activities(spark, tables).count()
+    tasks = re.findall(r"hashpartitioning\(_group#\d+, (\d+)\)", plan(profile.run_axis_profile(spark, tables)))
+    assert tasks and min(map(int, tasks)) >= values / 1000
