@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from threading import Barrier
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -87,3 +89,23 @@ def test_logs_to_model_ranking(spark, tables):
         assert r.auc > 0.5
         for v in (r.precision, r.recall, r.f1, r.accuracy):
             assert v is None or 0.0 <= v <= 1.0
+
+
+class AllStarted(Exception):
+    """Raised in place of training once every model's training has begun."""
+
+
+@pytest.mark.parametrize("job, fits", [
+    (training.run_logs_to_model_ranking, ["fit_logistic", "fit_forest", "fit_gbt"]),
+], ids=["ranking"])
+def test_models_train_at_the_same_time(spark, tables, monkeypatch, job, fits):
+    started = Barrier(len(fits))
+
+    def begin(*args, **kwargs):
+        started.wait(timeout=20)
+        raise AllStarted
+
+    for name in set(fits):
+        monkeypatch.setattr(models, name, begin)
+    with pytest.raises(AllStarted):
+        job(spark, tables)
