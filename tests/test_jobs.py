@@ -97,8 +97,9 @@ class AllStarted(Exception):
 
 @pytest.mark.parametrize("job, fits", [
     (training.run_logs_to_model_ranking, ["fit_logistic", "fit_forest", "fit_gbt"]),
+    (models.run_model_summary, ["fit_logistic", "fit_forest", "fit_gbt"]),
     (models.run_feature_importance, ["assess", "fit_forest", "fit_gbt"]),
-], ids=["ranking", "importance"])
+], ids=["ranking", "summary", "importance"])
 def test_models_train_at_the_same_time(spark, tables, monkeypatch, job, fits):
     started = Barrier(len(fits))
 
