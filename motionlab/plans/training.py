@@ -98,8 +98,9 @@ def train_boosted_and_network_on(train: DataFrame, valid: DataFrame, folds: int
     each model's fold AUCs.
     """
     width = M.feature_width(train)
-    boost, boost_rows = M.assess(lambda: M.boosted(seed=seed), train, valid, folds, seed)
-    net, net_rows = M.assess(lambda: M.network(width, hidden, seed), train, valid, folds, seed)
+    (boost, boost_rows), (net, net_rows) = M.at_once(
+        lambda: M.assess(lambda: M.boosted(seed=seed), train, valid, folds, seed),
+        lambda: M.assess(lambda: M.network(width, hidden, seed), train, valid, folds, seed))
     scored = _scores(boost, valid, "boosted").unionByName(_scores(net, valid, "network"))
     auc = roc_auc(scored).select("model", F.bround("auc", digits).alias("validation_auc"))
     cm = confusion_matrix(scored).select("model", "threshold", "tp", "fp", "fn", "tn")

@@ -99,7 +99,8 @@ class AllStarted(Exception):
     (training.run_logs_to_model_ranking, ["fit_logistic", "fit_forest", "fit_gbt"]),
     (models.run_model_summary, ["fit_logistic", "fit_forest", "fit_gbt"]),
     (models.run_feature_importance, ["assess", "fit_forest", "fit_gbt"]),
-], ids=["ranking", "summary", "importance"])
+    (training.run_train_boosted_and_network, ["assess", "assess"]),
+], ids=["ranking", "summary", "importance", "boosted_and_network"])
 def test_models_train_at_the_same_time(spark, tables, monkeypatch, job, fits):
     started = Barrier(len(fits))
 
